@@ -1,0 +1,85 @@
+"""DuckDB SQL stating what some jobs return, over the tables as views.
+
+Used by the tests as an independent check; only jobs whose result SQL can
+state over the stored tables alone are listed.
+"""
+
+LOAD_COMMITTED_MODEL = """
+WITH v AS (SELECT max(version) AS version FROM model_versions WHERE status = 'committed')
+SELECT 'contexts' AS model, swid, call_stack_id, NULL AS slot, NULL AS path, NULL AS n,
+       NULL AS gram, NULL AS measure, cnt, NULL AS mean, NULL AS m2, NULL AS total
+  FROM model_contexts JOIN v USING (version)
+UNION ALL
+SELECT 'paths', swid, call_stack_id, slot, path, NULL, NULL, NULL, cnt, NULL, NULL, NULL
+  FROM model_paths JOIN v USING (version)
+UNION ALL
+SELECT 'agg_paths', swid, call_stack_id, slot, agg_path, NULL, NULL, NULL, cnt, NULL, NULL, NULL
+  FROM model_agg_paths JOIN v USING (version)
+UNION ALL
+SELECT 'ngrams', swid, call_stack_id, slot, agg_path, n, gram, NULL, cnt, NULL, NULL, NULL
+  FROM model_ngrams JOIN v USING (version)
+UNION ALL
+SELECT 'moments', swid, call_stack_id, slot, agg_path, NULL, NULL, measure, cnt, mean, m2, NULL
+  FROM model_moments JOIN v USING (version)
+UNION ALL
+SELECT 'min_freq_sums', swid, call_stack_id, slot, NULL, n, NULL, NULL, NULL, NULL, NULL, total
+  FROM model_min_freq_sums JOIN v USING (version)
+"""
+
+MODEL_REPORT = """
+WITH v AS (SELECT max(version) AS version FROM model_versions WHERE status = 'committed')
+SELECT 'number_mean' AS metric, swid, call_stack_id, slot, agg_path AS path, NULL AS gram,
+       mean AS value
+  FROM model_moments JOIN v USING (version) WHERE measure = 'number'
+UNION ALL
+SELECT 'number_sd', swid, call_stack_id, slot, agg_path, NULL, sqrt(m2 / cnt)
+  FROM model_moments JOIN v USING (version) WHERE measure = 'number'
+UNION ALL
+SELECT 'path', swid, call_stack_id, slot, path, NULL, cnt FROM model_paths JOIN v USING (version)
+UNION ALL
+SELECT 'agg_path', swid, call_stack_id, slot, agg_path, NULL, cnt
+  FROM model_agg_paths JOIN v USING (version)
+UNION ALL
+SELECT 'ngram' || n, swid, call_stack_id, slot, agg_path, gram, cnt
+  FROM model_ngrams JOIN v USING (version)
+"""
+
+DISCARD_UNCOMMITTED_MODEL = """
+WITH c AS (SELECT DISTINCT version FROM model_versions WHERE status = 'committed'),
+t AS (
+  SELECT 'model_contexts' AS table_name, version FROM model_contexts
+  UNION ALL SELECT 'model_paths', version FROM model_paths
+  UNION ALL SELECT 'model_agg_paths', version FROM model_agg_paths
+  UNION ALL SELECT 'model_ngrams', version FROM model_ngrams
+  UNION ALL SELECT 'model_moments', version FROM model_moments
+  UNION ALL SELECT 'model_min_freq_sums', version FROM model_min_freq_sums)
+SELECT table_name, version, count(*) AS rows FROM t JOIN c USING (version)
+GROUP BY table_name, version
+"""
+
+MODEL_VERSION_GROWTH = """
+WITH c AS (SELECT version, row_number() OVER (ORDER BY version DESC) AS k
+           FROM (SELECT DISTINCT version FROM model_versions WHERE status = 'committed')),
+l AS (SELECT version FROM c WHERE k = 1), p AS (SELECT version FROM c WHERE k = 2),
+keys AS (SELECT DISTINCT swid, call_stack_id FROM model_contexts
+         WHERE version IN (SELECT version FROM l UNION ALL SELECT version FROM p))
+SELECT k.swid, k.call_stack_id,
+  coalesce((SELECT cnt FROM model_contexts m WHERE m.swid = k.swid
+            AND m.call_stack_id = k.call_stack_id AND m.version = (SELECT version FROM p)), 0)
+    AS cnt_prev,
+  coalesce((SELECT cnt FROM model_contexts m WHERE m.swid = k.swid
+            AND m.call_stack_id = k.call_stack_id AND m.version = (SELECT version FROM l)), 0)
+    AS cnt_last,
+  (SELECT count(*) FROM model_paths m WHERE m.swid = k.swid
+     AND m.call_stack_id = k.call_stack_id AND m.version = (SELECT version FROM p)) AS paths_prev,
+  (SELECT count(*) FROM model_paths m WHERE m.swid = k.swid
+     AND m.call_stack_id = k.call_stack_id AND m.version = (SELECT version FROM l)) AS paths_last
+FROM keys k
+"""
+
+ORACLES = {
+    "load_committed_model": LOAD_COMMITTED_MODEL,
+    "model_report": MODEL_REPORT,
+    "discard_uncommitted_model": DISCARD_UNCOMMITTED_MODEL,
+    "model_version_growth": MODEL_VERSION_GROWTH,
+}
