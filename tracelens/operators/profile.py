@@ -79,8 +79,8 @@ def slot_facts(slots: DataFrame) -> DataFrame:
         _per_agg_path(F.col("lens"), lambda it: F.array(it["x"])).alias("lengths"))
 
 
-def facts_from_invocations(invocations: DataFrame) -> DataFrame:
-    return slot_facts(slots_of(invocations))
+def facts_from_invocations(invocations: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return slot_facts(slots_of(invocations, keep))
 
 
 def explode_per_path(facts: DataFrame, column: str, value: str, ids: list[str]) -> DataFrame:
@@ -118,40 +118,40 @@ class BatchModel:
     min_freq_sums: DataFrame | None = None
 
 
-def call_stack_counts(scorable_invocations: DataFrame) -> DataFrame:
-    return scorable_invocations.groupBy(*CONTEXT).agg(F.count(F.lit(1)).alias("cnt"))
+def call_stack_counts(scorable_invocations: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    return scorable_invocations.groupBy(*ctx).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def path_counts(facts: DataFrame) -> DataFrame:
-    return (facts.select(*CONTEXT, "slot", F.explode("leaf_paths").alias("path"))
-            .groupBy(*CONTEXT, "slot", "path").agg(F.count(F.lit(1)).alias("cnt")))
+def path_counts(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    return (facts.select(*ctx, "slot", F.explode("leaf_paths").alias("path"))
+            .groupBy(*ctx, "slot", "path").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def agg_path_counts(facts: DataFrame) -> DataFrame:
-    return (facts.select(*CONTEXT, "slot", F.explode("agg_paths").alias("agg_path"))
-            .groupBy(*CONTEXT, "slot", "agg_path").agg(F.count(F.lit(1)).alias("cnt")))
+def agg_path_counts(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    return (facts.select(*ctx, "slot", F.explode("agg_paths").alias("agg_path"))
+            .groupBy(*ctx, "slot", "agg_path").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def ngram_counts(facts: DataFrame, sizes=GRAM_SIZES) -> DataFrame:
-    return (gram_rows(facts, CONTEXT, sizes)
-            .groupBy(*CONTEXT, "slot", "agg_path", "n", "gram")
+def ngram_counts(facts: DataFrame, sizes=GRAM_SIZES, ctx: list[str] = CONTEXT) -> DataFrame:
+    return (gram_rows(facts, ctx, sizes)
+            .groupBy(*ctx, "slot", "agg_path", "n", "gram")
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def number_moments(facts: DataFrame) -> DataFrame:
-    obs = explode_per_path(facts, "numbers", "x", CONTEXT)
-    return _moments(obs, [*CONTEXT, "slot", "agg_path"]).withColumn("measure", F.lit("number"))
+def number_moments(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    obs = explode_per_path(facts, "numbers", "x", ctx)
+    return _moments(obs, [*ctx, "slot", "agg_path"]).withColumn("measure", F.lit("number"))
 
 
-def string_length_moments(facts: DataFrame) -> DataFrame:
-    obs = explode_per_path(facts, "lengths", "x", CONTEXT)
-    return _moments(obs, [*CONTEXT, "slot", "agg_path"]).withColumn(
+def string_length_moments(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    obs = explode_per_path(facts, "lengths", "x", ctx)
+    return _moments(obs, [*ctx, "slot", "agg_path"]).withColumn(
         "measure", F.lit("string_length"))
 
 
-def whole_length_moments(facts: DataFrame) -> DataFrame:
-    obs = facts.select(*CONTEXT, "slot", F.col("whole_length").cast("double").alias("x"))
-    return (_moments(obs, [*CONTEXT, "slot"])
+def whole_length_moments(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    obs = facts.select(*ctx, "slot", F.col("whole_length").cast("double").alias("x"))
+    return (_moments(obs, [*ctx, "slot"])
             .withColumn("agg_path", F.lit("$"))
             .withColumn("measure", F.lit("whole_length")))
 
@@ -159,32 +159,34 @@ def whole_length_moments(facts: DataFrame) -> DataFrame:
 MOMENT_COLUMNS = [*CONTEXT, "slot", "agg_path", "measure", "cnt", "mean", "m2"]
 
 
-def all_moments(facts: DataFrame) -> DataFrame:
-    return (number_moments(facts).select(*MOMENT_COLUMNS)
-            .unionByName(string_length_moments(facts).select(*MOMENT_COLUMNS))
-            .unionByName(whole_length_moments(facts).select(*MOMENT_COLUMNS)))
+def all_moments(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
+    cols = [*ctx, *MOMENT_COLUMNS[len(CONTEXT):]]
+    return (number_moments(facts, ctx).select(*cols)
+            .unionByName(string_length_moments(facts, ctx).select(*cols))
+            .unionByName(whole_length_moments(facts, ctx).select(*cols)))
 
 
-def cold_min_freq_sums(facts: DataFrame) -> DataFrame:
+def cold_min_freq_sums(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
     """Sums with no prior model: every invocation is cold and scores 1.0."""
-    per_slot = facts.groupBy(*CONTEXT, "slot").agg(F.count(F.lit(1)).cast("double").alias("total"))
-    return per_slot.select(*CONTEXT, "slot",
+    per_slot = facts.groupBy(*ctx, "slot").agg(F.count(F.lit(1)).cast("double").alias("total"))
+    return per_slot.select(*ctx, "slot",
                            F.explode(F.array(*[F.lit(n) for n in GRAM_SIZES])).alias("n"),
                            "total").withColumn("n", F.col("n").cast("int"))
 
 
 def fit(scorable_invocations: DataFrame, facts: DataFrame | None = None,
-        min_freq_sums: DataFrame | None = None) -> BatchModel:
+        min_freq_sums: DataFrame | None = None, ctx: list[str] = CONTEXT) -> BatchModel:
     """All batch aggregates over scorable invocations (A1-A8, and A9/A10 cold)."""
     if facts is None:
-        facts = facts_from_invocations(scorable_invocations)
+        facts = facts_from_invocations(scorable_invocations, keep=ctx)
     return BatchModel(
-        contexts=call_stack_counts(scorable_invocations),
-        paths=path_counts(facts),
-        agg_paths=agg_path_counts(facts),
-        ngrams=ngram_counts(facts),
-        moments=all_moments(facts),
-        min_freq_sums=min_freq_sums if min_freq_sums is not None else cold_min_freq_sums(facts),
+        contexts=call_stack_counts(scorable_invocations, ctx),
+        paths=path_counts(facts, ctx),
+        agg_paths=agg_path_counts(facts, ctx),
+        ngrams=ngram_counts(facts, ctx=ctx),
+        moments=all_moments(facts, ctx),
+        min_freq_sums=(min_freq_sums if min_freq_sums is not None
+                       else cold_min_freq_sums(facts, ctx)),
     )
 
 

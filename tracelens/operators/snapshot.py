@@ -44,11 +44,11 @@ def above_one(z: Column) -> Column:
     return F.when(F.round(z, 9) > 1, z).otherwise(F.lit(0.5))
 
 
-def _context_counts(model: BatchModel) -> DataFrame:
-    return model.contexts.select(*CONTEXT, F.col("cnt").alias("ctx_cnt"))
+def _context_counts(model: BatchModel, ctx: list[str]) -> DataFrame:
+    return model.contexts.select(*ctx, F.col("cnt").alias("ctx_cnt"))
 
 
-def score_slots(scorable: DataFrame, model: BatchModel) -> DataFrame:
+def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT) -> DataFrame:
     """One row per slot of each scorable invocation with all snapshot scores.
 
     Columns: message id, msg_ts, context, slot, pos, shape, cold, ctx_cnt,
@@ -56,34 +56,34 @@ def score_slots(scorable: DataFrame, model: BatchModel) -> DataFrame:
     max_number_variation, and per n in (1, 3): c<n> (winning gram count), a<n>
     (its aggregated-path count), min_if<n> (unsmoothed score).
     """
-    slots = slots_of(scorable).join(_context_counts(model), CONTEXT, "left") \
+    slots = slots_of(scorable, ctx).join(_context_counts(model, ctx), ctx, "left") \
         .withColumn("cold", F.col("ctx_cnt").isNull())
-    slot_base = slots.select(*SLOT_KEY, "msg_ts", *CONTEXT, "pos", "shape", "cold", "ctx_cnt",
+    slot_base = slots.select(*SLOT_KEY, "msg_ts", *ctx, "pos", "shape", "cold", "ctx_cnt",
                              "whole_length")
 
     # J1: whole length against (context, slot, $, whole_length) moments.
     whole = model.moments.where(F.col("measure") == "whole_length").select(
-        *CONTEXT, "slot", F.col("cnt").alias("wc"), F.col("mean").alias("wm"),
+        *ctx, "slot", F.col("cnt").alias("wc"), F.col("mean").alias("wm"),
         F.col("m2").alias("wq"))
-    slot_base = slot_base.join(whole, [*CONTEXT, "slot"], "left").withColumn(
+    slot_base = slot_base.join(whole, [*ctx, "slot"], "left").withColumn(
         "whole_length_variation",
         F.when(F.col("cold") | F.col("wc").isNull(), F.lit(0.5)).otherwise(
             z_score(F.col("whole_length").cast("double"), F.col("wm"), F.col("wq"),
                     F.col("wc")))).drop("wc", "wm", "wq")
 
     # J2-J4: leaf lookups (exact path counts, length and number moments).
-    nodes = nodes_of(slots.select(*SLOT_KEY, *CONTEXT, "cold", "ctx_cnt", "nodes"))
+    nodes = nodes_of(slots.select(*SLOT_KEY, *ctx, "cold", "ctx_cnt", "nodes"))
     leaves = leaves_of(nodes).withColumn(
         "measure", F.when(F.col("kind") == "string", "string_length")
         .when(F.col("kind") == "number", "number")).withColumn(
         "x", F.when(F.col("kind") == "string", F.length("str_value").cast("double"))
         .otherwise(F.col("num_value")))
-    path_cnt = model.paths.select(*CONTEXT, "slot", "path", F.col("cnt").alias("pc"))
+    path_cnt = model.paths.select(*ctx, "slot", "path", F.col("cnt").alias("pc"))
     moments = model.moments.where(F.col("measure") != "whole_length").select(
-        *CONTEXT, "slot", "agg_path", "measure", F.col("cnt").alias("mc"),
+        *ctx, "slot", "agg_path", "measure", F.col("cnt").alias("mc"),
         F.col("mean").alias("mm"), F.col("m2").alias("mq"))
-    scored = (leaves.join(path_cnt, [*CONTEXT, "slot", "path"], "left")
-              .join(moments, [*CONTEXT, "slot", "agg_path", "measure"], "left")
+    scored = (leaves.join(path_cnt, [*ctx, "slot", "path"], "left")
+              .join(moments, [*ctx, "slot", "agg_path", "measure"], "left")
               .withColumn("leaf_var", F.when(F.col("mc").isNull(), F.lit(0.5)).otherwise(
                   above_one(z_score(F.col("x"), F.col("mm"), F.col("mq"), F.col("mc"))))))
     leaf_agg = scored.groupBy(*SLOT_KEY).agg(
@@ -98,21 +98,21 @@ def score_slots(scorable: DataFrame, model: BatchModel) -> DataFrame:
     per_n = F.array(*[F.struct(F.lit(n).alias("n"),
                                grams_from_chars(F.col("chars"), n).alias("gs"))
                       for n in GRAM_SIZES])
-    grams = (texts.select(*SLOT_KEY, *CONTEXT, "agg_path", "ord", "ctx_cnt", F.inline(per_n))
-             .select(*SLOT_KEY, *CONTEXT, "agg_path", "ord", "ctx_cnt",
+    grams = (texts.select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt", F.inline(per_n))
+             .select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt",
                      F.col("n").cast("int").alias("n"), F.explode("gs").alias("gram")))
-    gram_cnt = model.ngrams.select(*CONTEXT, "slot", "agg_path", "n", "gram",
+    gram_cnt = model.ngrams.select(*ctx, "slot", "agg_path", "n", "gram",
                                    F.col("cnt").alias("gc"))
-    agg_cnt = model.agg_paths.select(*CONTEXT, "slot", "agg_path", F.col("cnt").alias("ac"))
-    rare = (grams.join(gram_cnt, [*CONTEXT, "slot", "agg_path", "n", "gram"], "left")
+    agg_cnt = model.agg_paths.select(*ctx, "slot", "agg_path", F.col("cnt").alias("ac"))
+    rare = (grams.join(gram_cnt, [*ctx, "slot", "agg_path", "n", "gram"], "left")
             .withColumn("gc", F.coalesce(F.col("gc"), F.lit(0)))
             .where(F.col("gc") < F.col("ctx_cnt"))
             .withColumn("rank_key", F.col("gc") * F.lit(1 << ORD_BITS) + F.col("ord")))
-    winners = rare.groupBy(*SLOT_KEY, *CONTEXT, "n").agg(
+    winners = rare.groupBy(*SLOT_KEY, *ctx, "n").agg(
         F.min("rank_key").alias("rank_key"),
         F.min_by("agg_path", "rank_key").alias("win_path"))
     winners = (winners.join(agg_cnt.withColumnRenamed("agg_path", "win_path"),
-                            [*CONTEXT, "slot", "win_path"], "left")
+                            [*ctx, "slot", "win_path"], "left")
                .select(*SLOT_KEY, "n",
                        F.shiftright(F.col("rank_key"), ORD_BITS).alias("c"),
                        F.col("ac").alias("a")))
@@ -158,11 +158,11 @@ def smoothed(slot_scores: DataFrame, model: BatchModel) -> DataFrame:
     return out
 
 
-def min_freq_sums(slot_scores: DataFrame) -> DataFrame:
+def min_freq_sums(slot_scores: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
     """Batch sums of unsmoothed rarest-gram scores per (context, slot, n)."""
-    per_slot = slot_scores.groupBy(*CONTEXT, "slot").agg(
+    per_slot = slot_scores.groupBy(*ctx, "slot").agg(
         *[F.sum(f"min_if{n}").alias(f"t{n}") for n in GRAM_SIZES])
-    return per_slot.select(*CONTEXT, "slot", F.inline(F.array(*[
+    return per_slot.select(*ctx, "slot", F.inline(F.array(*[
         F.struct(F.lit(n).cast("int").alias("n"), F.col(f"t{n}").alias("total"))
         for n in GRAM_SIZES])))
 
