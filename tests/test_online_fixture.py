@@ -6,7 +6,7 @@ from conftest import envelope, messages
 from tracelens.operators import online as on
 from tracelens.sources import messages as msg
 
-P0 = [{"items": [{"name": "aa", "qty": 1}, {"name": "bb", "qty": 2}, {"name": "cc", "qty": 3}]},
+ARGUMENTS = [{"items": [{"name": "aa", "qty": 1}, {"name": "bb", "qty": 2}, {"name": "cc", "qty": 3}]},
       {"items": [{"name": "dd", "qty": 2}, {"name": "ee", "qty": 4}, {"name": "ff", "qty": 6},
                  {"name": "gg", "qty": 8}]}]
 
@@ -22,7 +22,7 @@ EXPECTED = [
 
 @pytest.mark.parametrize("bucket_seconds", [60, 1])
 def test_recorded_log(spark, bucket_seconds):
-    inv = msg.valid_invocations(msg.decode_messages(messages(spark, [envelope([p]) for p in P0])))
+    inv = msg.valid_invocations(msg.decode_messages(messages(spark, [envelope([p]) for p in ARGUMENTS])))
     run = on.OnlineRun(inv, bucket_seconds=bucket_seconds)
     got = {r.msg_offset: r.features for r in on.score_online(run).collect()}
     for off, exp in enumerate(EXPECTED):

@@ -101,34 +101,26 @@ def leaf_measures(invocations: DataFrame) -> DataFrame:
         *MESSAGE_ID, "slot", "path", "agg_path", "measure", "x")
 
 
-def code_points(text: Column) -> Column:
-    """The string as an array of code points, in one linear regex pass."""
-    return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
-
-
-def grams_from_chars(chars: Column, n: int) -> Column:
-    """Distinct grams of a non-empty string given as its code-point array:
-    from every start position, the substring of min(n, remaining) code points
-    (``abcd`` -> abc bcd cd d).
-
-    ``chars`` must be a column or lambda variable (evaluated once), so the
-    cost is linear in the string length; ``substring`` at every position
-    would be quadratic.
+def gram_array(text: Column, n: int) -> Column:
+    """Distinct grams of a string: from every start position, the substring of
+    min(n, remaining) code points (``abcd`` -> abc bcd cd d; empty -> none).
+
+    One native regex pass: each match consumes one code point (``.`` takes a
+    whole supplementary character, so surrogate pairs are never split) and a
+    lookahead captures the gram starting there.  Linear in the string length;
+    ``substring`` at every position would be quadratic.
     """
-    if n == 1:
-        return F.array_distinct(chars)
-    return F.array_distinct(F.transform(
-        chars, lambda _, i: F.array_join(F.slice(chars, i + 1, n), "")))
+    pattern = "(?s)(?=(.{1,%d}))." % n
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)))
 
 
 def grams_of(nodes: DataFrame) -> DataFrame:
     """One row per (string leaf, n, distinct gram); empty strings give none."""
-    strings = (nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0))
-               .withColumn("chars", code_points(F.col("str_value"))))
+    strings = nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0))
     per_n = F.array(*[F.struct(F.lit(n).alias("n"),
-                               grams_from_chars(F.col("chars"), n).alias("gs"))
+                               gram_array(F.col("str_value"), n).alias("gs"))
                       for n in GRAM_SIZES])
-    base = [c for c in strings.columns if c not in ("str_value", "num_value", "chars")]
+    base = [c for c in strings.columns if c not in ("str_value", "num_value")]
     return (strings.select(*base, F.inline(per_n))
             .select(*base, "n", F.explode("gs").alias("gram")))
 

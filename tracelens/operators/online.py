@@ -15,8 +15,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.flatten import (CONTEXT, GRAM_SIZES, code_points, grams_from_chars,
-                                         leaves_of, nodes_of, slots_of)
+from tracelens.operators.flatten import (CONTEXT, GRAM_SIZES, gram_array, leaves_of,
+                                         nodes_of, slots_of)
 from tracelens.operators.running import (DEFAULT_BUCKET_SECONDS, bucket_totals, key_moments,
                                          running_moments, running_sums, time_bucket)
 from tracelens.sources.messages import ARRIVAL_ORDER, ENVELOPE_COLUMNS, MESSAGE_ID
@@ -71,7 +71,7 @@ class OnlineRun:
         self.slots = slots_of(invocations)
         self.nodes = nodes_of(self.slots.drop("value"))
 
-    # W1
+    # Invocations of the context so far.
     def call_counts(self) -> DataFrame:
         seed = self.state.calls
         return running_sums(
@@ -79,13 +79,13 @@ class OnlineRun:
             KEYS["calls"], ARRIVAL_ORDER, {"cnt": F.lit(1)}, self.bucket,
             seed=seed).withColumnRenamed("cnt", "call_no")
 
-    # W2
+    # Visits to the aggregated path so far, containers and nulls included.
     def node_visits(self) -> DataFrame:
         return running_sums(self.nodes, KEYS["visits"], NODE_ORDER, {"cnt": F.lit(1)},
                             self.bucket, seed=self.state.visits
                             ).withColumnRenamed("cnt", "visits")
 
-    # W3
+    # Rarest exact leaf path: running path count over call number.
     def path_min_frequency(self) -> DataFrame:
         leaves = leaves_of(self.nodes).select(*SLOT_KEY, "msg_ts", *CONTEXT, "path", "ord")
         counted = running_sums(leaves, KEYS["paths"], NODE_ORDER, {"cnt": F.lit(1)},
@@ -103,11 +103,11 @@ class OnlineRun:
         s = variation(F.col("x"), F.col("run_cnt"), F.col("run_mean"), F.col("run_m2"))
         return self._per_slot(run.groupBy(*SLOT_KEY).agg(F.max(s).alias("s")), F.col("s"), 0.0)
 
-    # W4
+    # Largest running z-score of the slot's numbers.
     def number_variation(self) -> DataFrame:
         return self._leaf_variation("number", F.col("num_value"), self.state.numbers)
 
-    # W5
+    # Largest running z-score of the slot's string lengths.
     def string_length_variation(self) -> DataFrame:
         return self._leaf_variation("string", F.length("str_value").cast("double"),
                                     self.state.lengths)
@@ -115,7 +115,7 @@ class OnlineRun:
     def _shaped_slots(self) -> DataFrame:
         return self.slots.where(F.col("online_shape").isin("string", "composite"))
 
-    # W6
+    # Running z-score of the whole length of string and composite slots.
     def whole_length_variation(self) -> DataFrame:
         slots = self._shaped_slots().select(*SLOT_KEY, "msg_ts", *CONTEXT, "whole_length")
         run = running_moments(slots, KEYS["wholes"], ARRIVAL_ORDER,
@@ -127,17 +127,16 @@ class OnlineRun:
     def gram_rows(self) -> DataFrame:
         """Distinct grams of each non-empty string leaf, with the leaf's visits."""
         texts = (self.node_visits()
-                 .where((F.col("kind") == "string") & (F.length("str_value") > 0))
-                 .withColumn("chars", code_points(F.col("str_value"))))
+                 .where((F.col("kind") == "string") & (F.length("str_value") > 0)))
         per_n = F.array(*[F.struct(F.lit(n).cast("int").alias("n"),
-                                   grams_from_chars(F.col("chars"), n).alias("gs"))
+                                   gram_array(F.col("str_value"), n).alias("gs"))
                           for n in GRAM_SIZES])
         return (texts.select(*SLOT_KEY, "msg_ts", *CONTEXT, "agg_path", "ord", "visits",
                              F.inline(per_n))
                 .select(*SLOT_KEY, "msg_ts", *CONTEXT, "agg_path", "ord", "visits", "n",
                         F.explode("gs").alias("gram")))
 
-    # W7
+    # Rarest gram: running gram count over the leaf's visits.
     def min_ngram_frequency(self) -> DataFrame:
         counted = running_sums(self.gram_rows(), KEYS["grams"], NODE_ORDER,
                                {"cnt": F.lit(1)}, self.bucket, seed=self.state.grams)
@@ -149,7 +148,7 @@ class OnlineRun:
                 .withColumn("score", F.least(F.lit(1.0), F.coalesce("f", F.lit(1.0))))
                 .drop("f"))
 
-    # W8
+    # Rarest-gram frequency capped at the mean of earlier ones.
     def smoothed_frequency(self, unsmoothed: DataFrame | None = None) -> DataFrame:
         rows = (unsmoothed if unsmoothed is not None else self.min_ngram_frequency()) \
             .where(F.col("online_shape").isin("string", "composite"))

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.flatten import (CONTEXT, GRAM_SIZES, code_points,
-                                         grams_from_chars, slots_of)
+from tracelens.operators.flatten import CONTEXT, GRAM_SIZES, gram_array, slots_of
 from tracelens.sources.messages import MESSAGE_ID
 
 LEAF_KINDS = ("string", "number", "boolean")
@@ -53,8 +52,7 @@ def slot_facts(slots: DataFrame) -> DataFrame:
     non-empty string leaves; numbers / lengths: per aggregated path, the
     distinct number values / string lengths.
 
-    Distinct sets are taken over plain string and double arrays (hash based);
-    each string is split into code points once.
+    Distinct sets are taken over plain string and double arrays (hash based).
     """
     keep = [c for c in slots.columns if c not in ("nodes", "value")]
     staged = slots.select(
@@ -64,7 +62,7 @@ def slot_facts(slots: DataFrame) -> DataFrame:
                                      lambda n: n["agg_path"])).alias("agg_paths"),
         F.transform(_nodes_where(_is_text), lambda leaf: F.struct(
             leaf["agg_path"].alias("agg_path"),
-            code_points(leaf["str_value"]).alias("chars"))).alias("texts"),
+            leaf["str_value"].alias("text"))).alias("texts"),
         F.transform(_nodes_where(lambda n: n["kind"] == "number"), lambda n: F.struct(
             n["agg_path"].alias("agg_path"), n["num_value"].alias("x"))).alias("nums"),
         F.transform(_nodes_where(lambda n: n["kind"] == "string"), lambda n: F.struct(
@@ -73,8 +71,8 @@ def slot_facts(slots: DataFrame) -> DataFrame:
     texts = F.col("texts")
     return staged.select(
         *keep, "leaf_paths", "agg_paths",
-        _per_agg_path(texts, lambda it: grams_from_chars(it["chars"], 1)).alias("grams1"),
-        _per_agg_path(texts, lambda it: grams_from_chars(it["chars"], 3)).alias("grams3"),
+        _per_agg_path(texts, lambda it: gram_array(it["text"], 1)).alias("grams1"),
+        _per_agg_path(texts, lambda it: gram_array(it["text"], 3)).alias("grams3"),
         _per_agg_path(F.col("nums"), lambda it: F.array(it["x"])).alias("numbers"),
         _per_agg_path(F.col("lens"), lambda it: F.array(it["x"])).alias("lengths"))
 
@@ -176,7 +174,8 @@ def cold_min_freq_sums(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
 
 def fit(scorable_invocations: DataFrame, facts: DataFrame | None = None,
         min_freq_sums: DataFrame | None = None, ctx: list[str] = CONTEXT) -> BatchModel:
-    """All batch aggregates over scorable invocations (A1-A8, and A9/A10 cold)."""
+    """All batch aggregates over scorable invocations; without ``min_freq_sums``
+    every invocation counts as cold (frequency 1.0)."""
     if facts is None:
         facts = facts_from_invocations(scorable_invocations, keep=ctx)
     return BatchModel(

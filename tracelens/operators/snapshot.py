@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.operators.flatten import (CONTEXT, GRAM_SIZES, code_points, grams_from_chars,
-                                         leaves_of, nodes_of, slots_of)
+from tracelens.operators.flatten import (CONTEXT, GRAM_SIZES, gram_array, leaves_of,
+                                         nodes_of, slots_of)
 from tracelens.operators.profile import BatchModel
 from tracelens.sources.messages import ENVELOPE_COLUMNS, MESSAGE_ID
 
@@ -61,7 +61,7 @@ def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT
     slot_base = slots.select(*SLOT_KEY, "msg_ts", *ctx, "pos", "shape", "cold", "ctx_cnt",
                              "whole_length")
 
-    # J1: whole length against (context, slot, $, whole_length) moments.
+    # Whole length against (context, slot, $, whole_length) moments.
     whole = model.moments.where(F.col("measure") == "whole_length").select(
         *ctx, "slot", F.col("cnt").alias("wc"), F.col("mean").alias("wm"),
         F.col("m2").alias("wq"))
@@ -71,7 +71,7 @@ def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT
             z_score(F.col("whole_length").cast("double"), F.col("wm"), F.col("wq"),
                     F.col("wc")))).drop("wc", "wm", "wq")
 
-    # J2-J4: leaf lookups (exact path counts, length and number moments).
+    # Leaf lookups (exact path counts, length and number moments).
     nodes = nodes_of(slots.select(*SLOT_KEY, *ctx, "cold", "ctx_cnt", "nodes"))
     leaves = leaves_of(nodes).withColumn(
         "measure", F.when(F.col("kind") == "string", "string_length")
@@ -91,12 +91,12 @@ def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT
         F.max(F.when(F.col("kind") == "string", F.col("leaf_var"))).alias("str_var"),
         F.max(F.when(F.col("kind") == "number", F.col("leaf_var"))).alias("num_var"))
 
-    # J5/J6: rarest gram per slot and n, by raw count below N, earliest leaf first.
-    texts = (nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0)
-                         & ~F.col("cold"))
-             .withColumn("chars", code_points(F.col("str_value"))))
+    # Rarest gram per slot and n, by raw count below the context count, earliest
+    # leaf first.
+    texts = nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0)
+                        & ~F.col("cold"))
     per_n = F.array(*[F.struct(F.lit(n).alias("n"),
-                               grams_from_chars(F.col("chars"), n).alias("gs"))
+                               gram_array(F.col("str_value"), n).alias("gs"))
                       for n in GRAM_SIZES])
     grams = (texts.select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt", F.inline(per_n))
              .select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt",
