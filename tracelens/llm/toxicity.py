@@ -18,10 +18,13 @@ class ClassModels:
 
     Both models discount their own counts and share one backoff: in how many
     different contexts a word occurs in either class. Expressions too rare to
-    say anything therefore score alike in both.
+    say anything therefore score alike in both. A ratio counts by how far it is above
+    ``margin``: smaller or negative ones tell languages and topics apart, and would
+    drown the few words that make a long text toxic.
     """
 
-    def __init__(self, grams: list[tuple[str, int, int]], totals: dict, discount: float = 0.75):
+    def __init__(self, grams: list[tuple[str, int, int]], totals: dict, discount: float = 0.75,
+                 margin: float = 1.5):
         words = {g: (t, o) for g, t, o in grams if " " not in g}
         pairs = {g: (t, o) for g, t, o in grams if " " in g}
         follow, contexts = Counter(), Counter()
@@ -38,7 +41,7 @@ class ClassModels:
             return (max(words[word][side] - discount, 0) + discount * len(words) * shared) / sizes[side]
 
         chance = {w: (single(w, 0), single(w, 1)) for w in words}
-        self.words = {w.encode(): log(t / o) for w, (t, o) in chance.items()}
+        self.words = {w.encode(): max(0.0, log(t / o) - margin) for w, (t, o) in chance.items()}
         self.pairs = {}
         for gram, counts in pairs.items():
             before, word = gram.split(" ")
@@ -49,10 +52,10 @@ class ClassModels:
                     backoff = chance[word][side]
                     rest = discount * follow[before, side]
                     sides.append((max(counts[side] - discount, 0) + (rest + 1) * backoff) / (seen + 1))
-                self.pairs[gram.encode()] = log(sides[0] / sides[1])
+                self.pairs[gram.encode()] = max(0.0, log(sides[0] / sides[1]) - margin)
 
     def ratio(self, text: str | None) -> float:
-        """Mean log-likelihood ratio per word; 0 for a text without words."""
+        """Mean excess of the log-likelihood ratio per word; 0 for a text without words."""
         found = plain_words(text)
         if not found:
             return 0.0
