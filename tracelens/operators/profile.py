@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.operators.flatten import CONTEXT, GRAM_SIZES, gram_array, slots_of
+from tracelens.operators.running import exact_mean
 from tracelens.sources.messages import MESSAGE_ID
 
 LEAF_KINDS = ("string", "number", "boolean")
@@ -101,7 +102,7 @@ def gram_rows(facts: DataFrame, ids: list[str], sizes=GRAM_SIZES) -> DataFrame:
 def _moments(obs: DataFrame, keys: list[str]) -> DataFrame:
     return obs.groupBy(*keys).agg(
         F.count("x").alias("cnt"),
-        F.avg("x").alias("mean"),
+        exact_mean("x").alias("mean"),
         (F.var_pop("x") * F.count("x")).alias("m2"))
 
 

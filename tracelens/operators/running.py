@@ -30,6 +30,11 @@ def time_bucket(ts: Column, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Col
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
 
 
+def exact_mean(x: str) -> Column:
+    """The mean; equal values give that value itself, so that pooling sees no spread."""
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
+
+
 def running_sums(df: DataFrame, keys: list[str], order: list[str], values: dict[str, Column],
                  bucket: Column, inclusive: bool = True,
                  seed: DataFrame | None = None) -> DataFrame:
@@ -67,7 +72,7 @@ def running_moments(df: DataFrame, keys: list[str], order: list[str], x: Column,
     ``seed``: keys plus cnt, mean, m2."""
     staged = df.withColumn("_b", bucket).withColumn("_x", x.cast("double"))
     per_bucket = staged.groupBy(*keys, "_b").agg(
-        F.count("_x").cast("double").alias("_c"), F.avg("_x").alias("_m"),
+        F.count("_x").cast("double").alias("_c"), exact_mean("_x").alias("_m"),
         (F.var_pop("_x") * F.count("_x")).alias("_q"))
     if seed is not None:
         per_bucket = per_bucket.unionByName(seed.select(
@@ -93,7 +98,8 @@ def running_moments(df: DataFrame, keys: list[str], order: list[str], x: Column,
     upto = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = (rows.withColumn("_n", F.count("_x").over(upto).cast("double"))
-            .withColumn("_mb", F.avg("_x").over(upto))
+            .withColumn("_mb", F.when(F.min("_x").over(upto) == F.max("_x").over(upto), F.min("_x").over(upto))
+                        .otherwise(F.avg("_x").over(upto)))
             .withColumn("_qb", F.var_pop("_x").over(upto) * F.col("_n")))
     n0 = F.coalesce(F.col("_n0"), F.lit(0.0))
     total = n0 + F.col("_n")
@@ -117,5 +123,5 @@ def bucket_totals(df: DataFrame, keys: list[str], values: dict[str, Column]) ->
 def key_moments(df: DataFrame, keys: list[str], x: Column) -> DataFrame:
     """Per-key (cnt, mean, m2) of ``x`` (state to seed a later run)."""
     return df.withColumn("_x", x.cast("double")).groupBy(*keys).agg(
-        F.count("_x").alias("cnt"), F.avg("_x").alias("mean"),
+        F.count("_x").alias("cnt"), exact_mean("_x").alias("mean"),
         (F.var_pop("_x") * F.count("_x")).alias("m2"))

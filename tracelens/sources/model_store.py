@@ -24,6 +24,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +124,9 @@ class ModelStore:
     def log(self, spark: SparkSession) -> DataFrame:
         try:
             return spark.read.schema(VERSIONS_DDL).parquet(self._log_path())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], VERSIONS_DDL)
 
     def committed(self, spark: SparkSession, before_batch: int | None = None) -> list:
