@@ -12,6 +12,7 @@ from tracelens.llm.texts import hashed, map_batches, saved, window_hashes, words
 
 BUCKETS = 1 << 16
 TAILS = ("t0", "t1", "t2", "t3")
+PARTS = 64
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -35,6 +36,16 @@ def _bucket_counts(docs: DataFrame, length: int) -> np.ndarray:
     return out
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can share enough shingles, by how many each set has of every remainder."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                       F.col("parts").alias(f"parts_{side}")), side)
+    both = F.aggregate(F.zip_with("parts_a", "parts_b", lambda v, w: F.least(v, w)),
+                       F.lit(0).cast("long"), lambda total, v: total + v)
+    return pairs.where((100 + percent) * both >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     def check(batch: dict) -> dict:
@@ -46,7 +57,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
             good.append(100 * both >= percent * (len(left) + len(right) - both))
         return {name: [v for v, g in zip(batch[name], good) if g] for name in ("a", "b")}
 
-    texts = docs.select("doc_id", "text")
+    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = saved(docs.select("doc_id", "text").join(paired, "doc_id", "left_semi").distinct(), "texts")
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return map_batches(pairs.select("a", "b", "text_a", "text_b"), check, "a long, b long")
@@ -58,7 +70,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``length``-word shingles have a Jaccard
     similarity of ``percent`` or more. Equal sets are one node. Every set's rarest
     shingles, enough that similar sets must share one, are joined under length,
-    positional and suffix filters. Members of a shingle's group are first compared
+    positional and suffix filters, and the texts of pairs that pass are compared. Members of a shingle's group are first compared
     with one member, so that large groups of copies join up; then all pairs that
     lie in different components are, so no link between components is missed.
     Texts without words link with nothing; rows of one doc_id count as one document.
@@ -67,7 +79,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, length))
 
     def index(batch: dict) -> dict:
-        out = {name: [] for name in ("doc_id", "signature", "n", "prefix")}
+        out = {name: [] for name in ("doc_id", "signature", "n", "parts", "h", "i", *TAILS)}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             own = shingles(text, length)
             size = len(own)
@@ -81,16 +93,19 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
             out["doc_id"].append(doc_id)
             out["signature"].append(xxh3_128_digest(own.tobytes()) if size else None)
             out["n"].append(size)
-            out["prefix"].append([
-                {"h": h, "i": i, **dict(zip(TAILS, tail))} for i, (h, tail) in enumerate(
-                    zip(own_sorted[:keep].view(np.int64).tolist(), (totals - seen).tolist()))])
+            out["parts"].append(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
+            out["h"].append(own_sorted[:keep].view(np.int64))
+            out["i"].append(np.arange(keep))
+            for tail, behind in zip(TAILS, (totals - seen).T):
+                out[tail].append(behind)
         return out
 
-    tails = ", ".join(f"{t}: int" for t in TAILS)
-    sets = saved(map_batches(docs, index, "doc_id long, signature binary, n long, "
-                             f"prefix array<struct<h: long, i: int, {tails}>>"), "sets")
+    tails = ", ".join(f"{t} array<bigint>" for t in TAILS)
+    sets = saved(map_batches(docs, index, "doc_id long, signature binary, n long, parts array<bigint>, "
+                             f"h array<bigint>, i array<bigint>, {tails}"), "sets")
     nodes = sets.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
-    rows = (sets.where("doc_id is not null").select("doc_id", "signature", "n", F.inline("prefix"))
+    rows = (sets.where("doc_id is not null").select(
+                "doc_id", "signature", "n", F.inline(F.arrays_zip("h", "i", *TAILS)))
             .groupBy("h", "signature").agg(F.min("doc_id").alias("node"), *[
                 F.min(c).alias(c) for c in ("n", "i", *TAILS)]).drop("signature"))
     rows = saved(rows, "prefixes")
@@ -117,7 +132,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
         pairs = members.alias("x").join(others.alias("y"), (x("h") == y("h")) & apart & near).select(*pair).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
+        pairs = saved(_possible(pairs, sets, percent), "pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = saved(_verified(pairs, docs, length, percent), "links")
         links = found if links is None else links.union(found)
