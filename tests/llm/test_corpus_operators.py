@@ -174,6 +174,27 @@ def test_archives_round_trip(spark, tmp_path):
     assert got[1].response.refers_to == got[2].record_id
 
 
+def test_archives_keep_every_record_whatever_ends_a_payload(spark, tmp_path):
+    ends = ["", "\r\n", "\r\n" * 2, "\r\n" * 3, "\r", "\n", "\r\n\r", "\n\r\n"]
+    rows = [(i, "u", f"page {i}{end}") for i, end in enumerate(ends * 2)] + [(99, "u", "\r\n")]
+    path = str(tmp_path / "warc")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path)
+    got = {int(r.record_id.split(":")[3]): r for r in warc.assemble_captures(warc.read_records(spark, path)).collect()}
+    assert all(got[i].request and got[i].metadata for i, _, _ in rows)
+    assert {i: bytes(r.response.payload).decode() for i, r in got.items()} == {i: html for i, _, html in rows}
+
+
+def test_damaged_payloads_are_noticed():
+    # A record made up for the test, with one letter of its payload changed.
+    digest = hashlib.sha1(b"page").hexdigest().encode()
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <a>\r\nWARC-Payload-Digest: sha1:" + digest
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\n"
+    assert warc._parsed(head, http + b"page")["payload_bytes"] == 4
+    for payload in (b"page ", b"pave"):
+        with pytest.raises(ValueError, match="damaged"):
+            warc._parsed(head, http + payload)
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(2)
     rows, labels = [(9999, None)], []

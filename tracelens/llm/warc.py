@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from hashlib import sha1
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,43 +74,66 @@ def _parsed(head: bytes, block: bytes) -> dict:
     http, _, payload = block.partition(END.encode())
     length = next((int(line[15:]) for line in http.split(b"\r\n")
                    if line.lower().startswith(b"content-length:")), None)
+    digest = text.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "response":
+        own = sha1(payload).hexdigest()
+        if length not in (None, len(payload)) or digest not in (None, own):
+            raise ValueError(f"the payload of {text['warc-record-id']} is damaged")
+        length, digest = len(payload), own
     return {"record_type": kind, "record_id": text["warc-record-id"],
             "concurrent_to": text.get("warc-concurrent-to"), "refers_to": text.get("warc-refers-to"),
-            "target": text.get("warc-target-uri"),
-            "payload_digest": text.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "target": text.get("warc-target-uri"), "payload_digest": digest,
             "payload_bytes": length, "payload": payload if kind == "response" else None}
 
 
+def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    """Head and block of every record, from an archive's pieces between blank lines.
+
+    Content-Length alone says where a block ends. What its last piece holds beyond
+    that is carried into the next record, where only line breaks may come first.
+    """
+    end, head, block, have, need, rest = END.encode(), None, [], 0, 0, b""
+    for piece in pieces:
+        if head is None:
+            piece = (rest + piece).lstrip(b"\r\n")
+            rest = b""
+            if piece:
+                if not piece.startswith(b"WARC/"):
+                    raise ValueError("an archive holds text between its records")
+                head, block, have = piece, [], 0
+                need = int(piece.lower().rpartition(b"\r\ncontent-length:")[2].split(b"\r\n")[0])
+            continue
+        block += piece, end
+        have += len(piece) + len(end)
+        if have >= need:
+            whole = b"".join(block)
+            yield head, whole[:need]
+            head, rest = None, whole[need:]
+    if head is not None:
+        raise ValueError("an archive ends inside a record")
+    if rest.strip(b"\r\n"):
+        raise ValueError("an archive holds text between its records")
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives under ``path``.
 
-    Files arrive as pieces between blank lines. Content-Length says how many
-    pieces make a record's block, so payloads may hold blank lines themselves.
+    Payloads may hold blank lines and end in any line breaks. Their length and
+    digest are those of the bytes read; if a record states others, reading fails.
+    A revisit has no payload, so it keeps what it states.
     """
     pieces = spark.read.option("lineSep", END).text(path).select(F.col("value").cast("binary"))
     schema = pa.schema([(n, pa.int64() if t == "long" else pa.binary() if t == "binary" else pa.string())
                         for n, t in (field.split() for field in RECORD.split(", "))])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, need, have, block, rows, held = None, 0, 0, [], [], 0
-        for batch in batches:
-            for piece in batch.column(0):
-                piece = piece.as_py()
-                if head is None:
-                    if piece.startswith(b"WARC/"):
-                        head, block, have = piece, [], -len(END)
-                        need = int(piece.lower().rpartition(b"\r\ncontent-length:")[2].split(b"\r\n")[0])
-                    continue
-                block.append(piece)
-                have += len(piece) + len(END)
-                if have >= need:
-                    rows.append(_parsed(head, END.encode().join(block)[:need]))
-                    head, held = None, held + need
-                    if held > 16_000_000 or len(rows) >= 5000:
-                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                        rows, held = [], 0
-        if head is not None:
-            raise ValueError("an archive ends inside a record")
+        rows, held = [], 0
+        for head, block in split_records(piece.as_py() for batch in batches for piece in batch.column(0)):
+            rows.append(_parsed(head, block))
+            held += len(block)
+            if held > 16_000_000 or len(rows) >= 5000:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
