@@ -159,6 +159,20 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain", "<div class='x")] [:4] == ["", "", "", "plain"]
 
 
+LONG = " ".join(["A sentence of the article that goes on for a while."] * 5)
+
+
+@pytest.mark.parametrize("page,expected", [
+    (f"<div class='has-sidebar'><div class=menu>Home</div><h1 class='entry-header'>Top</h1><p>{LONG}</p>"
+     f"<h2 id='related-work'>Related</h2><p>{LONG}</p><div class=comments><p>nice</p></div></div>",
+     ["Top", LONG, "Related", LONG]),
+    (f"<div><p class=notice>Beware<p>{LONG}<ul><li class=share>Share<li>One</ul></div>", [LONG, "One"]),
+    (f"<html><head><meta charset=utf-8><body><p>{LONG}</body></html>", [LONG]),
+    (f"<div><p>{LONG}</p></div><article class=comment><p>nice</p></article>", [LONG])])
+def test_main_text_survives_telling_names_and_missing_end_tags(page, expected):
+    assert html_text.main_text(page).split("\n") == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 60
     rows = [(1, "http://a", big), (2, "http://b\r\nX: y", big), (3, None, "small"), (4, "u", "small"), (5, "u", None), (6, "u", big + "\r\n\r\n")]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from heapq import heapify, heappop, heappush
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,81 +16,213 @@ from tracelens.llm.texts import map_batches
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 # Elements whose content is raw text up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
-# Elements that hold no article text, and words in class, id or role that say the same.
-ASIDE = {"nav", "header", "footer", "aside", "form", "select", "button", "dialog", "head"} | RAW
-ASIDE_WORDS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsored|cookies?|consent|notice|"
-    r"popup|modal|sidebar|menu|nav|navigation|breadcrumbs?|footer|header|comments?|related|share|"
-    r"social|newsletter|promo)(?![a-z])", re.I)
+# Elements that by definition hold no article text.
+ASIDE = {"nav", "footer", "aside", "select", "button", "dialog"}
+# Words in class, id or role that speak against an element; "header" does so outside articles only.
+WORDS = (r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsored|cookies?|"
+         r"consent|notice|popup|modal|sidebar|menu|nav|navigation|breadcrumbs?|footer|comments?|related|share|"
+         r"social|newsletter|promo%s)(?![a-z])")
+ASIDE_WORDS, OUTER_WORDS = re.compile(WORDS % "", re.I), re.compile(WORDS % "|header", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr", "img", "label"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
-
-
-def text_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of text without markup: text, characters outside links, inside an article."""
-    lines, parts = [], []
-    plain = position = links = articles = 0
-    skipped: list[str] = []
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Start tags that end an open paragraph.
+ENDS_P = HEADINGS | {"address", "article", "aside", "blockquote", "center", "details", "dialog", "div", "dl", "dd",
+                     "dt", "fieldset", "figcaption", "figure", "footer", "form", "header", "hr", "li", "main",
+                     "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+# Elements whose end tag may be missing: what they end when they start, and
+# which elements hide open ones from that.
+GROUPS, CELLS = {"tbody", "thead", "tfoot"}, {"td", "th"}
+IMPLIED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS, "th": CELLS, "tr": {"tr"},
+           "tbody": GROUPS | {"tr"}, "thead": GROUPS | {"tr"}, "tfoot": GROUPS | {"tr"}}
+SCOPES = CELLS | {"table", "caption"}
+TABLE = SCOPES | GROUPS | {"tr"}
+STOPS = (dict.fromkeys(("ul", "ol", "menu"), {"li"}) | {"dl": {"dt", "dd"}, "table": {"p", *IMPLIED}}
+         | dict.fromkeys(CELLS | {"caption"}, {"p", "li", "dt", "dd"}))
+# A doubtful element counts by so much of its text, an article element by so much more.
+DOUBT, TRUST = 0.1, 10
+
+
+class Element:
+    """An open or closed element; ``doubt`` is the innermost doubtful one around it, or itself."""
+
+    __slots__ = ("name", "parent", "doubt", "aside", "article", "near", "first", "last", "own", "inside",
+                 "depth", "holds", "cleared")
+
+    def __init__(self, name: str, parent: Element | None, attributes: str, first: int):
+        self.name, self.parent, self.first, self.last = name, parent, first, first
+        self.depth = parent.depth + 1 if parent else 0
+        self.own = self.inside = 0.0
+        self.holds, self.cleared = [], False
+        inner = parent is not None and parent.article
+        self.aside = name in ASIDE or parent is not None and parent.aside
+        doubtful = name not in HEADINGS and name not in ("html", "body") and (
+            name == "form" or name == "header" and not inner
+            or (ASIDE_WORDS if inner else OUTER_WORDS).search(attributes) is not None)
+        self.article = inner or name in ("article", "main") and not doubtful
+        self.doubt = self if doubtful else parent.doubt if parent else None
+        # The open elements that a later start tag may end, by name.
+        near = parent.near if parent else {}
+        if name in STOPS:
+            near = {k: v for k, v in near.items() if k not in STOPS[name]}
+        self.near = near | {name: self} if name == "p" or name in IMPLIED else near
+
+
+class Line(NamedTuple):
+    """A line of text, its characters outside and inside links, and the element around it."""
+
+    text: str
+    plain: int
+    linked: int
+    element: Element
+
+
+def read_lines(html: str) -> list[Line]:
+    """Lines of text without markup, in elements nested by HTML's rules for missing end tags."""
+    lines: list[Line] = []
+    parts: list[str] = []
+    plain = linked = position = link = 0
+    passing: list = ["", 0]  # a doubtful inline element and its nesting
+    stack = [Element("html", None, "", 0)]
+    scopes = [Counter()]
 
     def close() -> None:
-        nonlocal plain
-        line = " ".join(unescape("".join(parts)).split())
-        if line:
-            lines.append((line, plain, articles > 0))
+        nonlocal plain, linked
+        text = " ".join(unescape("".join(parts)).split())
+        if text and (plain or linked):
+            lines.append(Line(text, plain, linked, stack[-1]))
         parts.clear()
-        plain = 0
+        plain = linked = 0
+        passing[1] = 0
+
+    def end(element: Element) -> None:
+        nonlocal link
+        while stack[-1] is not element.parent:
+            last = stack.pop()
+            last.last = len(lines)
+            if last.name in SCOPES:
+                scopes.pop()
+            scopes[-1][last.name] -= 1
+        if len(stack) < link:
+            link = 0
 
     while True:
         found = TOKEN.search(html, position)
         piece = html[position:found.start() if found else len(html)]
-        if piece and not skipped:
+        if piece and not stack[-1].aside:
             parts.append(piece)
-            plain += 0 if links else len(piece.strip())
+            if link:
+                linked += len(piece.strip())
+            elif not passing[1]:
+                plain += len(piece.strip())
         if not found:
             break
         position, name = found.end(), (found[2] or "").lower()
         if not name:
             continue
         ends = bool(found[1])
-        if not ends and name in RAW:
-            stop = re.compile(rf"</{name}\s*>", re.I).search(html, position)
-            position = stop.end() if stop else len(html)
-        elif skipped:
-            if name == skipped[0] and name not in VOID:
-                skipped.pop() if ends else skipped.append(name)
-        elif name not in INLINE:
-            close()
-        if name in RAW or skipped:
-            continue
-        if not ends and name not in VOID and name not in ("html", "body", "article", "main") and (
-                name in ASIDE and not (name == "header" and articles) or ASIDE_WORDS.search(found[3])):
-            skipped.append(name)
+        if name in RAW:
+            if not ends and not (name == "svg" and found[3].endswith("/")):
+                stop = re.compile(rf"</{name}\s*>", re.I).search(html, position)
+                position = stop.end() if stop else len(html)
         elif name == "a":
-            links = 0 if ends else 1
-        elif name in ("article", "main"):
-            articles = max(0, articles - 1) if ends else articles + 1
+            link = 0 if ends else len(stack) if re.search(r"\bhref\b", found[3], re.I) else link
+        elif name in INLINE:
+            if passing[1] and name == passing[0]:
+                passing[1] += -1 if ends else 1
+            elif not ends and name not in VOID and not passing[1] and ASIDE_WORDS.search(found[3]):
+                passing[:] = name, 1
+        else:
+            close()
+            if name in ("html", "body"):
+                continue
+            if ends:
+                # Inside a table cell, only tags of the table end what began outside it.
+                around = scopes if name in TABLE else scopes[-1:]
+                if any(scope[name] > 0 for scope in around):
+                    element = stack[-1]
+                    while element.name != name:
+                        element = element.parent
+                    end(element)
+                continue
+            near = stack[-1].near
+            if name in ENDS_P and "p" in near:
+                end(near["p"])
+            for other in IMPLIED.get(name, ()):
+                if other in stack[-1].near:
+                    end(stack[-1].near[other])
+            if name not in VOID:
+                element = Element(name, stack[-1], found[3], len(lines))
+                stack.append(element)
+                scopes[-1][name] += 1
+                if name in SCOPES:
+                    scopes.append(Counter())
     close()
+    for element in stack:
+        element.last = len(lines)
     return lines
 
 
+def trusted_lines(lines: list[Line]) -> list[Line]:
+    """Lines outside doubtful elements, and inside those that hold the main text.
+
+    A doubtful element is cleared if a tenth of its text outweighs all text outside
+    such elements. The largest come first, so that a wrapper around the page is
+    cleared before the comments in it are judged.
+    """
+    clear, doubts = 0.0, {}
+    for line in lines:
+        doubt = line.element.doubt
+        if doubt is None:
+            clear += line.plain * (TRUST if line.element.article else 1)
+        else:
+            doubt.own += line.plain
+        while doubt is not None and id(doubt) not in doubts:
+            doubts[id(doubt)] = doubt
+            doubt = doubt.parent.doubt
+    heap = []
+    for i, doubt in enumerate(sorted(doubts.values(), key=lambda e: -e.depth)):
+        doubt.inside += doubt.own
+        around = doubt.parent.doubt
+        if around is None:
+            heap.append((-doubt.inside, i, doubt))
+        else:
+            around.inside += doubt.inside
+            around.holds.append((i, doubt))
+    heapify(heap)
+    while heap and -heap[0][0] * DOUBT > clear:
+        element = heappop(heap)[2]
+        element.cleared = True
+        clear += element.own
+        for i, inner in element.holds:
+            heappush(heap, (-inner.inside, i, inner))
+    return [line for line in lines if line.element.doubt is None or line.element.doubt.cleared]
+
+
+def article_lines(lines: list[Line]) -> list[Line]:
+    """The lines in article elements if these hold at least a fifth of the text, else all."""
+    inside = [line for line in lines if line.element.article]
+    held = sum(line.plain for line in inside)
+    return inside if held and 5 * held >= sum(line.plain for line in lines) else lines
+
+
 def main_text(html: str | None, window: int = 3, surge: int = 1) -> str:
     """Text between the first surge and the last dive of the line-block distribution.
 
     Each line's block is the sum of the text lengths of ``window`` lines, links
     left out. The text starts at the first line whose following block reaches
-    ``surge`` and ends at the last line whose preceding block does. Lines of an
-    article element, if the page has one with text, are the only ones looked at.
+    ``surge`` and ends at the last line whose preceding block does. Lines of
+    article elements are the only ones looked at if they hold a fifth of the text.
     Null and empty pages give an empty text.
     """
-    lines = text_lines(html or "")
-    lines = [line for line in lines if line[2]] or lines
-    sizes = [size for _, size, _ in lines]
+    lines = article_lines(trusted_lines(read_lines(html or "")))
+    sizes = [line.plain for line in lines]
     starts = [i for i in range(len(lines)) if sum(sizes[i:i + window]) >= surge]
     ends = [i for i in range(len(lines)) if sum(sizes[max(0, i - window + 1):i + 1]) >= surge]
-    return "\n".join(text for text, _, _ in lines[starts[0]:ends[-1] + 1]) if starts else ""
+    return "\n".join(line.text for line in lines[starts[0]:ends[-1] + 1]) if starts else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
