@@ -173,6 +173,19 @@ def test_main_text_survives_telling_names_and_missing_end_tags(page, expected):
     assert html_text.main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize("page,expected", [
+    (f"<div>Home News Contact</div><div>We use cookies to make this site better.</div><div><h1>Top</h1><div>{LONG}</div>"
+     f"<div>{LONG}</div><div>End.</div></div><div>Bob: I liked that</div><div>(c) Example, all rights reserved</div>",
+     ["Top", LONG, LONG, "End."]),
+    (f"<div>Home News Contact</div><div>We use cookies.</div><div>{LONG}</div><div>Short.</div><div>{LONG}</div>"
+     "<div>Bob: I liked that</div><div>(c) Example</div>", [LONG, "Short.", LONG]),
+    (f"<table><tr><td colspan=2>Example Site<tr><td>Home<br>News<td><h1>Top</h1>{LONG}<br>{LONG}<br>End."
+     "<tr><td colspan=2>(c) Example. All rights reserved</table>", ["Top", LONG, LONG, "End."]),
+    (f"<p>Hello.</p><p>{LONG}</p><p>{LONG * 90}</p><p>End.</p>", ["Hello.", LONG, LONG * 90, "End."])])
+def test_main_text_of_pages_from_plain_elements(page, expected):
+    assert html_text.main_text(page).split("\n") == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 60
     rows = [(1, "http://a", big), (2, "http://b\r\nX: y", big), (3, None, "small"), (4, "u", "small"), (5, "u", None), (6, "u", big + "\r\n\r\n")]

@@ -44,6 +44,8 @@ STOPS = (dict.fromkeys(("ul", "ol", "menu"), {"li"}) | {"dl": {"dt", "dd"}, "tab
          | dict.fromkeys(CELLS | {"caption"}, {"p", "li", "dt", "dd"}))
 # A doubtful element counts by so much of its text, an article element by so much more.
 DOUBT, TRUST = 0.1, 10
+# Elements that belong to the text around them: always, and unless that is the whole page.
+FLOW, LISTS = HEADINGS | {"p", "pre", "li", "dt", "dd"}, {"ul", "ol", "dl", "blockquote", "figure"}
 
 
 class Element:
@@ -57,12 +59,12 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.own = self.inside = 0.0
         self.holds, self.cleared = [], False
-        inner = parent is not None and parent.article
+        inner = parent.article if parent else ""
         self.aside = name in ASIDE or parent is not None and parent.aside
         doubtful = name not in HEADINGS and name not in ("html", "body") and (
             name == "form" or name == "header" and not inner
             or (ASIDE_WORDS if inner else OUTER_WORDS).search(attributes) is not None)
-        self.article = inner or name in ("article", "main") and not doubtful
+        self.article = name if name in ("article", "main") and inner != "article" and not doubtful else inner
         self.doubt = self if doubtful else parent.doubt if parent else None
         # The open elements that a later start tag may end, by name.
         near = parent.near if parent else {}
@@ -72,9 +74,10 @@ class Element:
 
 
 class Line(NamedTuple):
-    """A line of text, its characters outside and inside links, and the element around it."""
+    """A line of text, its place, its characters outside and inside links, and the element around it."""
 
     text: str
+    place: int
     plain: int
     linked: int
     element: Element
@@ -93,7 +96,7 @@ def read_lines(html: str) -> list[Line]:
         nonlocal plain, linked
         text = " ".join(unescape("".join(parts)).split())
         if text and (plain or linked):
-            lines.append(Line(text, plain, linked, stack[-1]))
+            lines.append(Line(text, len(lines), plain, linked, stack[-1]))
         parts.clear()
         plain = linked = 0
         passing[1] = 0
@@ -202,27 +205,97 @@ def trusted_lines(lines: list[Line]) -> list[Line]:
     return [line for line in lines if line.element.doubt is None or line.element.doubt.cleared]
 
 
-def article_lines(lines: list[Line]) -> list[Line]:
-    """The lines in article elements if these hold at least a fifth of the text, else all."""
-    inside = [line for line in lines if line.element.article]
-    held = sum(line.plain for line in inside)
-    return inside if held and 5 * held >= sum(line.plain for line in lines) else lines
+def article_lines(lines: list[Line], name: str) -> list[Line]:
+    """The lines in elements called ``name`` if these hold at least a fifth of the text."""
+    inside = [line for line in lines if line.element.article == name]
+    return inside if 5 * sum(line.plain for line in inside) >= sum(line.plain for line in lines) else []
 
 
-def main_text(html: str | None, window: int = 3, surge: int = 1) -> str:
-    """Text between the first surge and the last dive of the line-block distribution.
+def surge_of(lines: list[Line], longest: int = 500) -> float:
+    """A third of the length that lines with half of the page's text reach.
 
-    Each line's block is the sum of the text lengths of ``window`` lines, links
-    left out. The text starts at the first line whose following block reaches
-    ``surge`` and ends at the last line whose preceding block does. Lines of
-    article elements are the only ones looked at if they hold a fifth of the text.
+    Links lower a line's length, and no line counts as more than ``longest``
+    characters, so that one huge paragraph doesn't set the measure for all.
+    """
+    sizes = sorted((min(longest, density(line)) for line in lines), reverse=True)
+    half, total = sum(sizes) / 2, 0.0
+    for size in sizes:
+        total += size
+        if total >= half:
+            return size / 3
+    return 0.0
+
+
+def density(line: Line) -> float:
+    """Characters outside links, times their share of the line."""
+    return line.plain * line.plain / ((line.plain + line.linked) or 1)
+
+
+def densest_run(lines: list[Line]) -> tuple[int, int]:
+    """First and last line of the run whose lines exceed the page's surge by most in total.
+
+    What a line lacks counts a third, so that a few short lines don't part a text.
+    """
+    surge = surge_of(lines)
+    best, total, start, run = 0.0, 0.0, 0, (0, -1)
+    for i, line in enumerate(lines):
+        if total <= 0:
+            total, start = 0.0, i
+        excess = density(line) - surge
+        total += excess if excess > 0 else excess / 3
+        if total > best:
+            best, run = total, (start, i)
+    return run
+
+
+def whole_boxes(lines: list[Line], first: int, last: int) -> tuple[int, int]:
+    """The run with all text of the boxes in which it begins and ends, and headings just before."""
+    boxes: dict[Element, Element] = {}
+
+    def box(element: Element) -> Element:
+        passed = []
+        while element not in boxes and element.parent is not None:
+            around = element.parent
+            page = around.first <= lines[0].place and around.last > lines[-1].place
+            small = element.name not in TABLE and (element.name in LISTS or element.last - element.first <= 1)
+            # A list after the text continues it; one before it may be a menu.
+            follows = element.name in LISTS and element.first > lines[last].place
+            if element.name not in FLOW and not follows and (page or not small):
+                break
+            passed.append(element)
+            element = around
+        found = boxes.get(element, element)
+        boxes.update(dict.fromkeys(passed, found))
+        return found
+
+    edges = {box(lines[first].element), box(lines[last].element)}
+    same = [i for i, line in enumerate(lines) if box(line.element) in edges]
+    start, stop = min(first, same[0]), max(last, same[-1])
+    while start and lines[start - 1].element.name in HEADINGS:
+        start -= 1
+    return start, stop
+
+
+def main_text(html: str | None, window: int = 3) -> str:
+    """Main text of a page by the distribution of text over its lines.
+
+    Article elements are taken whole if they hold a fifth of the text. Elsewhere
+    the text is the run of lines that exceeds the page's own surge by most, with
+    the rest of the boxes in which it begins and ends. Lines without text outside
+    links go at both ends, unless text follows or precedes within ``window`` lines.
     Null and empty pages give an empty text.
     """
-    lines = article_lines(trusted_lines(read_lines(html or "")))
-    sizes = [line.plain for line in lines]
-    starts = [i for i in range(len(lines)) if sum(sizes[i:i + window]) >= surge]
-    ends = [i for i in range(len(lines)) if sum(sizes[max(0, i - window + 1):i + 1]) >= surge]
-    return "\n".join(line.text for line in lines[starts[0]:ends[-1] + 1]) if starts else ""
+    every = trusted_lines(read_lines(html or ""))
+    lines = article_lines(every, "article")
+    if not lines:
+        lines = article_lines(every, "main") or every
+        first, last = densest_run(lines)
+        if last < 0:
+            return ""
+        first, last = whole_boxes(lines, first, last)
+        lines = lines[first:last + 1]
+    texts = [i for i, line in enumerate(lines) if line.plain]
+    return "\n".join(line.text for line in lines[max(0, texts[0] - window + 1):texts[-1] + window]) if texts else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
