@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelens.llm.decontamination import find_benchmark
 from tracelens.llm.jaccard_join import link_documents
-from tracelens.llm.mixing import mix_sources
+from tracelens.llm.mixing import mix_sources, taken_texts
 from tracelens.llm.quality import judge_quality
 from tracelens.llm.substring_dedup import remove_repeated_passages
 from tracelens.llm.texts import saved
@@ -41,8 +41,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the mix, with the words that it takes from each (repeats counted)."""
-    return mix_sources(docs.select(*COLUMNS)).where("taken > 0")
+    """The texts of the mix: a row for every whole or cut document, as often as it is taken."""
+    return taken_texts(mix_sources(docs.select(*COLUMNS))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [("quality", keep_quality), ("near_duplicates", keep_one_of_each), ("passages", cut_repeats),

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tracelens.llm import (decontamination, html_text, jaccard_join, language_model, mixing, quality,
                            substring_dedup, toxicity, url_filter, warc)
 
@@ -90,6 +91,21 @@ def test_mix_is_near_targets_and_repeatable(spark):
     assert all(abs(taken[s] - target[s]) <= 64 for s in target)
 
 
+def test_mixed_texts_hold_the_targets(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"{i}.{k}" for k in range(rng.randrange(0, 300))) + "\n", None, "abbbbbbbbbbbcccc"[i % 16], None)
+            for i in range(400)]
+    mixed = corpus_pipeline.mix(spark, spark.createDataFrame(rows, DDL), "").collect()
+    held, target, full = Counter(), {}, {row[0]: row[1] for row in rows}
+    for r in mixed:
+        assert r.text in full[r.doc_id] and len(r.text.split()) == r.n_words and r.n_chars == len(r.text)
+        assert r.text.startswith(f"{r.doc_id}.{r.first_word}")
+        held[r.source] += r.n_words
+        target[r.source] = r.target
+    assert all(abs(held[s] - target[s]) <= 64 for s in "abc")
+    assert max(Counter((r.doc_id, r.first_word) for r in mixed).values()) > 1
+
+
 def test_capped_targets_reshare_excess():
     assert mixing.capped_targets([10, 90], [1, 1]) == [30.0, 70.0]
     assert mixing.apportion([60, 30, 10], 10, [10, 10, 10]).tolist() == [6, 3, 1]

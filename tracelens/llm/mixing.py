@@ -54,13 +54,15 @@ def apportion(weights: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_words: int = 32,
                 shard_words: int = 1_000_000, seed: int = 17) -> DataFrame:
-    """Adds size, source_size, target and taken to every document.
+    """Adds size, source_size, target, parts and taken to every document.
 
     Sources, ordered by code point with null last, take ``weights`` in turn.
     Blocks of ``block_words`` words are apportioned to sources, then to shards of
     about ``shard_words`` words. A shard's documents stand in seeded order; its
     quota takes whole passes, then consecutive blocks from a seeded start, so a
     document is taken at most three times. Empty texts have size 0 and take 0.
+    ``parts`` lists what is taken, repeats included: first_word, from 0, and n_words
+    of each stretch. ``taken`` is their sum.
     The list of sources goes through the driver: one short row per source.
     """
     sized = docs.withColumn("size", F.coalesce(
@@ -98,17 +100,36 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_wor
     start = F.pmod(F.xxhash64("_shard", "source", F.lit(seed)), words)
     stop = start + F.pmod(quota, words)
 
-    def overlap(low, high):
-        return F.greatest(F.lit(0), F.least("_end", high) - F.greatest(F.col("_end") - F.col("size"), low))
+    def part(low, high):
+        begin = F.col("_end") - F.col("size")
+        first = F.greatest(begin, low)
+        return F.struct((first - begin).alias("first_word"),
+                        (F.least("_end", high) - first).alias("n_words"))
 
+    whole = F.struct(F.lit(0).cast("long").alias("first_word"), F.col("size").alias("n_words"))
+    parts = F.concat(F.array_repeat(whole, F.floor(quota / words).cast("int")),
+                     F.array(part(start, F.least(stop, words)), part(F.lit(0).cast("long"), stop - words)))
     return (placed.withColumn("_end", ends)
             .join(shards, F.col("source").eqNullSafe(F.col("_source"))
                   & (F.col("_shard") == F.col("_of_shard")))
-            .withColumn("taken", F.floor(quota / words) * F.col("size")
-                        + overlap(start, F.least(stop, words)) + overlap(F.lit(0), stop - words))
+            .withColumn("parts", F.filter(parts, lambda p: p["n_words"] > 0))
+            .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["n_words"]))
             .drop("_source", "_of_shard", "_shard", "_order", "_end", "words", "quota", "blocks", "shards"))
 
 
+def taken_texts(mixed: DataFrame) -> DataFrame:
+    """One row per part that ``mix_sources`` takes, with just the text of that part.
+
+    A document taken three times gives three rows. White space between the words
+    of a part stays as it is.
+    """
+    parts = mixed.drop("taken").withColumn("part", F.explode("parts")).select("*", "part.*").drop("part", "parts")
+    with_space = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.array_join(F.slice(with_space, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    return parts.withColumn("text", F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(
+        F.regexp_replace(cut, r"[\x20\x09-\x0D]+\z", "")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
