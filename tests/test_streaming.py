@@ -55,6 +55,8 @@ def test_score_and_learn_equals_merge(spark, source):
                                trigger={"availableNow": True}).awaitTermination()
     loaded = store.load(spark)
     assert loaded.version == 3
+    rejects = jobs.ingested(spark, out)[1].select("msg_offset", "reason").collect()
+    assert rejects == msg.rejected_messages(msg.decode_messages(df)).select("msg_offset", "reason").collect() != []
     whole = pr.fit(msg.scorable(msg.valid_invocations(msg.decode_messages(df))))
     for table in ("contexts", "paths", "agg_paths", "ngrams"):
         got = getattr(loaded.model, table).select(*mg.KEYS[table], "cnt")
@@ -75,6 +77,7 @@ def test_online_stream_equals_batch(spark, source):
     jobs.start_online(spark, folder + "::m*.parquet", out, files_per_batch=1).awaitTermination()
     streamed = {r.msg_offset: r.features for r in jobs.CommittedTable(
         os.path.join(out, "records"), jobs.RECORDS_DDL).read(spark).collect()}
+    assert jobs.ingested(spark, out)[1].count() == 1
     batch = {r.msg_offset: r.features for r in on.score_online(on.OnlineRun(
         msg.valid_invocations(msg.decode_messages(df)))).collect()}
     assert set(streamed) == set(batch)
