@@ -43,7 +43,8 @@ def docs(spark):
     return spark.createDataFrame(rows + [rows[9]], DDL).repartition(3).cache()
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("first", [7, 2])
+def test_repeated_passages(docs, first):
     seen, expected = {}, {}
     for doc_id, text in enumerate(made_up_texts()):
         found = SPLIT.findall(text or "")
@@ -53,7 +54,7 @@ def test_repeated_passages(docs):
             if seen.setdefault(key, doc_id) < doc_id:
                 gone.update(range(i, i + 13))
         expected[doc_id] = (len(found), len(gone), " ".join(w for i, w in enumerate(found) if i not in gone))
-    rows = substring_dedup.remove_repeated_passages(docs).collect()
+    rows = substring_dedup.remove_repeated_passages(docs, first=first).collect()
     assert len(rows) == docs.count()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows} == expected
 

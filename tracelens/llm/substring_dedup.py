@@ -23,21 +23,30 @@ def anchors(hashes: np.ndarray, window: int, length: int) -> np.ndarray:
 def _emit(window: int, length: int, before: int | None, key: str):
     """Distinct anchors of the windows that survived the level of ``before`` words."""
     def run(batch: dict) -> dict:
-        keys, values = [], []
+        keys, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for i, text in enumerate(batch["text"]):
             found = hashed(words(text))
             level = anchors(found, window, length)
             if before and len(level):
-                alive = np.array(batch["_shared"][i] or [], np.int64)
+                alive = np.array(batch["_shared"][i], np.int64)
                 level = level[np.isin(anchors(found, window, before), alive)]
-            level = np.unique(level)
-            values.append(level)
-            keys.append(np.full(len(level), batch[key][i], np.int64))
-        empty = [np.zeros(0, np.int64)]
-        return {"h": np.concatenate(values + empty), "owner": np.concatenate(keys + empty)}
+            values.append(np.unique(level))
+            keys.append(np.full(len(values[-1]), batch[key][i], np.int64))
+        return {"h": np.concatenate(values), "owner": np.concatenate(keys)}
     return run
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """h, owner and the least owner of that h, for every h with several owners.
+
+    The rows are dealt out once; counting and joining both read that shuffle.
+    """
+    rows = rows.repartition("h")
+    several = (rows.groupBy("h").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+               .where("first < last").select("h", "first"))
+    return rows.join(several, "h")
+
+
 def _cut(window: int):
     def run(batch: dict) -> dict:
         out = {**batch, "n_words": [], "n_removed": [], "kept_text": []}
@@ -74,29 +83,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, first: int = 7)
     while lengths[-1] * 2 < window:
         lengths.append(lengths[-1] * 2)
     names = [n for n in docs.columns if n not in ("n_words", "n_removed", "kept_text")]
-    base = docs.select(*names).withColumn("_text", F.xxhash64("text"))
-    owners = base.groupBy("_text").agg(F.min("doc_id").alias("_first"))
-    state, before = base, None
-    for length in lengths:
-        columns = ["text", "_text"] + (["_shared"] if before else [])
-        rows = map_batches(state.select(*columns), _emit(window, length, before, "_text"),
-                           "h long, owner long")
-        shared = (rows.groupBy("h").agg(F.min("owner").alias("a"), F.max("owner").alias("b"))
-                  .where("a < b").select("h"))
-        alive = rows.join(shared, "h").groupBy(F.col("owner").alias("_text")).agg(
-            F.collect_set("h").alias("_shared"))
-        state = saved(base.join(owners.join(alive, "_text", "left"), "_text"), "passages")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_text")).where("text is not null")
+    ids = saved(texts.where("doc_id is not null").select("doc_id", "_text"), "ids")
+    owners = ids.groupBy("_text").agg(F.min("doc_id").alias("_first"))
+    copies = ids.join(owners, "_text").where("doc_id > _first").select("doc_id", "_text").distinct()
+
+    # Only hashes and numbers are stored between levels; texts are joined to what survived.
+    alive, before = None, None
+    for length in [*lengths, window]:
+        last = length == window
+        rows = texts if alive is None else texts.join(alive, ["doc_id", "_text"])
+        owner = "doc_id" if last else "_text"
+        rows = map_batches(rows.select("text", owner, *(["_shared"] if before else [])),
+                           _emit(window, length, before, owner), "h long, owner long")
+        found = _repeated(rows)
+        if not last:
+            alive = (found.groupBy(F.col("owner").alias("_text")).agg(F.collect_set("h").alias("_shared"))
+                     .join(owners, "_text").withColumnRenamed("_first", "doc_id"))
+            alive = saved(alive, "passages")
         before = length
-    state = state.withColumn("_copy", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False)))
-    is_open = (F.coalesce(F.col("doc_id") == F.col("_first"), F.lit(False)) & F.col("_shared").isNotNull())
-    rows = map_batches(state.where(is_open).select("text", "doc_id", "_shared"),
-                       _emit(window, window, before, "doc_id"), "h long, owner long")
-    earliest = (rows.groupBy("h").agg(F.min("owner").alias("a"), F.max("owner").alias("b"))
-                .where("a < b").select("h", "a"))
-    marks = (rows.join(earliest, "h").where("a < owner").groupBy(F.col("owner").alias("doc_id"))
+    marks = (found.where("first < owner").groupBy(F.col("owner").alias("doc_id"))
              .agg(F.collect_set("h").alias("_marks")))
-    parts = state.where(is_open).join(marks, "doc_id", "left").select(*names, "_copy", "_marks").unionByName(
-        state.where(~is_open).select(*names, "_copy", F.lit(None).cast("array<bigint>").alias("_marks")))
+    marks = saved(marks.withColumn("_text", F.lit(None).cast("long")).unionByName(
+        copies.withColumn("_marks", F.lit(None).cast("array<bigint>"))).groupBy("doc_id").agg(
+        F.max("_marks").alias("_marks"), F.collect_set("_text").alias("_copies")), "marks")
+    parts = docs.select(*names).join(marks, "doc_id", "left")
+    parts = parts.withColumn("_copy", F.coalesce(F.array_contains("_copies", F.xxhash64("text")), F.lit(False))).drop("_copies")
     fields = ", ".join(f"`{n}` {docs.schema[n].dataType.simpleString()}" for n in names)
     return map_batches(parts, _cut(window), f"{fields}, n_words long, n_removed long, kept_text string")
 
