@@ -70,47 +70,51 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``length``-word shingles have a Jaccard
     similarity of ``percent`` or more. Equal sets are one node. Every set's rarest
     shingles, enough that similar sets must share one, are joined under length,
-    positional and suffix filters, and the texts of pairs that pass are compared. Members of a shingle's group are first compared
-    with one member, so that large groups of copies join up; then all pairs that
-    lie in different components are, so no link between components is missed.
+    positional and suffix filters, and the texts of pairs that pass are compared.
+    Members of a shingle's group are first compared with one member, so that large
+    groups of copies join up; then all pairs that lie in different components are,
+    so no link between components is missed.
     Texts without words link with nothing; rows of one doc_id count as one document.
     """
     docs = docs.select("doc_id", "text")
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, length))
 
     def index(batch: dict) -> dict:
-        out = {name: [] for name in ("doc_id", "signature", "n", "parts", "h", "i", *TAILS)}
+        out = {name: [] for name in ("doc_id", "signature", "n", "parts", "prefix")}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             own = shingles(text, length)
             size = len(own)
             order = np.lexsort((own, counts.value[(own % np.uint64(BUCKETS)).astype(np.int64)]))
-            own_sorted = own[order]
             keep = size - -(-percent * size // 100) + 1 if size else 0
-            # Tokens behind each position, by remainder: the suffix filter's parts.
-            kinds = (own_sorted % np.uint64(4)).astype(np.int64)
-            totals = np.bincount(kinds, minlength=4)
-            seen = np.cumsum(np.eye(4, dtype=np.int64)[kinds[:keep]], axis=0)
             out["doc_id"].append(doc_id)
             out["signature"].append(xxh3_128_digest(own.tobytes()) if size else None)
             out["n"].append(size)
             out["parts"].append(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
-            out["h"].append(own_sorted[:keep].view(np.int64))
-            out["i"].append(np.arange(keep))
-            for tail, behind in zip(TAILS, (totals - seen).T):
-                out[tail].append(behind)
+            out["prefix"].append(own[order[:keep]].view(np.int64))
         return out
 
-    tails = ", ".join(f"{t} array<bigint>" for t in TAILS)
-    sets = saved(map_batches(docs, index, "doc_id long, signature binary, n long, parts array<bigint>, "
-                             f"h array<bigint>, i array<bigint>, {tails}"), "sets")
+    def place(batch: dict) -> dict:
+        out = {name: [] for name in ("h", "node", "n", "i", *TAILS)}
+        for node, n, parts, prefix, shared in zip(*(batch[c] for c in ("node", "n", "parts", "prefix", "shared"))):
+            own = np.array(prefix, np.int64)
+            at = np.flatnonzero(np.isin(own, np.array(shared, np.int64)))
+            # Tokens behind each position, by remainder: the suffix filter's parts.
+            kinds = (own.view(np.uint64) % np.uint64(4)).astype(np.int64)
+            behind = np.array(parts).reshape(-1, 4).sum(0) - np.cumsum(np.eye(4, dtype=np.int64)[kinds], axis=0)
+            for name, values in zip(out, (own[at], np.full(len(at), node), np.full(len(at), n), at, *behind[at].T)):
+                out[name].append(values)
+        return {name: np.concatenate([np.zeros(0, np.int64), *values]) for name, values in out.items()}
+
+    sets = saved(map_batches(docs, index, "doc_id long, signature binary, n long, parts array<int>, "
+                             "prefix array<bigint>"), "sets")
     nodes = sets.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
-    rows = (sets.where("doc_id is not null").select(
-                "doc_id", "signature", "n", F.inline(F.arrays_zip("h", "i", *TAILS)))
-            .groupBy("h", "signature").agg(F.min("doc_id").alias("node"), *[
-                F.min(c).alias(c) for c in ("n", "i", *TAILS)]).drop("signature"))
-    rows = saved(rows, "prefixes")
-    shared = rows.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    rows = saved(rows.join(shared.select("h"), "h"), "prefixes")
+    own = sets.join(nodes, "signature").where("doc_id = node").select("node", "n", "parts", "prefix")
+    # Only hashes and numbers are dealt out; positions and sizes come to shingles that several sets hold.
+    rows = own.select("node", F.explode("prefix").alias("h")).repartition("h")
+    several = rows.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+    shared = rows.join(several.select("h"), "h").groupBy("node").agg(F.collect_set("h").alias("shared"))
+    rows = saved(map_batches(own.join(shared, "node"), place, "h long, node long, n int, i int, "
+                             + ", ".join(f"{t} int" for t in TAILS)), "prefixes")
 
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     least = F.least(x("i"), y("i")) + 1
