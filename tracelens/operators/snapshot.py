@@ -48,6 +48,44 @@ def _context_counts(model: BatchModel, ctx: list[str]) -> DataFrame:
     return model.contexts.select(*ctx, F.col("cnt").alias("ctx_cnt"))
 
 
+def scored_leaves(nodes: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT) -> DataFrame:
+    """Leaves with their exact path's count (``pc``), x (string length or number)
+    and ``leaf_var``, its deviation above 1, else 0.5."""
+    leaves = leaves_of(nodes).withColumn(
+        "measure", F.when(F.col("kind") == "string", "string_length")
+        .when(F.col("kind") == "number", "number")).withColumn(
+        "x", F.when(F.col("kind") == "string", F.length("str_value").cast("double"))
+        .otherwise(F.col("num_value")))
+    path_cnt = model.paths.select(*ctx, "slot", "path", F.col("cnt").alias("pc"))
+    moments = model.moments.where(F.col("measure") != "whole_length").select(
+        *ctx, "slot", "agg_path", "measure", F.col("cnt").alias("mc"),
+        F.col("mean").alias("mm"), F.col("m2").alias("mq"))
+    return (leaves.join(path_cnt, [*ctx, "slot", "path"], "left")
+            .join(moments, [*ctx, "slot", "agg_path", "measure"], "left")
+            .withColumn("leaf_var", F.when(F.col("mc").isNull(), F.lit(0.5)).otherwise(
+                above_one(z_score(F.col("x"), F.col("mm"), F.col("mq"), F.col("mc"))))))
+
+
+def rare_grams(nodes: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct grams of string leaves in known contexts whose stored count
+    (``gc``, 0 if unseen) is below the context's; ``at`` orders a leaf's grams
+    by where they first start."""
+    texts = nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0)
+                        & ~F.col("cold"))
+    per_n = F.array(*[F.struct(F.lit(n).alias("n"),
+                               gram_array(F.col("str_value"), n).alias("gs"))
+                      for n in GRAM_SIZES])
+    base = [*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt", *keep]
+    grams = (texts.select(*base, F.inline(per_n))
+             .select(*base, F.col("n").cast("int").alias("n"), F.posexplode("gs").alias("at", "gram")))
+    gram_cnt = model.ngrams.select(*ctx, "slot", "agg_path", "n", "gram",
+                                   F.col("cnt").alias("gc"))
+    return (grams.join(gram_cnt, [*ctx, "slot", "agg_path", "n", "gram"], "left")
+            .withColumn("gc", F.coalesce(F.col("gc"), F.lit(0)))
+            .where(F.col("gc") < F.col("ctx_cnt")))
+
+
 def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT) -> DataFrame:
     """One row per slot of each scorable invocation with all snapshot scores.
 
@@ -71,21 +109,8 @@ def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT
             z_score(F.col("whole_length").cast("double"), F.col("wm"), F.col("wq"),
                     F.col("wc")))).drop("wc", "wm", "wq")
 
-    # Leaf lookups (exact path counts, length and number moments).
     nodes = nodes_of(slots.select(*SLOT_KEY, *ctx, "cold", "ctx_cnt", "nodes"))
-    leaves = leaves_of(nodes).withColumn(
-        "measure", F.when(F.col("kind") == "string", "string_length")
-        .when(F.col("kind") == "number", "number")).withColumn(
-        "x", F.when(F.col("kind") == "string", F.length("str_value").cast("double"))
-        .otherwise(F.col("num_value")))
-    path_cnt = model.paths.select(*ctx, "slot", "path", F.col("cnt").alias("pc"))
-    moments = model.moments.where(F.col("measure") != "whole_length").select(
-        *ctx, "slot", "agg_path", "measure", F.col("cnt").alias("mc"),
-        F.col("mean").alias("mm"), F.col("m2").alias("mq"))
-    scored = (leaves.join(path_cnt, [*ctx, "slot", "path"], "left")
-              .join(moments, [*ctx, "slot", "agg_path", "measure"], "left")
-              .withColumn("leaf_var", F.when(F.col("mc").isNull(), F.lit(0.5)).otherwise(
-                  above_one(z_score(F.col("x"), F.col("mm"), F.col("mq"), F.col("mc"))))))
+    scored = scored_leaves(nodes, model, ctx)
     leaf_agg = scored.groupBy(*SLOT_KEY).agg(
         F.min(F.coalesce(F.col("pc"), F.lit(0))).alias("min_pc"),
         F.max(F.when(F.col("kind") == "string", F.col("leaf_var"))).alias("str_var"),
@@ -93,21 +118,9 @@ def score_slots(scorable: DataFrame, model: BatchModel, ctx: list[str] = CONTEXT
 
     # Rarest gram per slot and n, by raw count below the context count, earliest
     # leaf first.
-    texts = nodes.where((F.col("kind") == "string") & (F.length("str_value") > 0)
-                        & ~F.col("cold"))
-    per_n = F.array(*[F.struct(F.lit(n).alias("n"),
-                               gram_array(F.col("str_value"), n).alias("gs"))
-                      for n in GRAM_SIZES])
-    grams = (texts.select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt", F.inline(per_n))
-             .select(*SLOT_KEY, *ctx, "agg_path", "ord", "ctx_cnt",
-                     F.col("n").cast("int").alias("n"), F.explode("gs").alias("gram")))
-    gram_cnt = model.ngrams.select(*ctx, "slot", "agg_path", "n", "gram",
-                                   F.col("cnt").alias("gc"))
+    rare = rare_grams(nodes, model, ctx).withColumn(
+        "rank_key", F.col("gc") * F.lit(1 << ORD_BITS) + F.col("ord"))
     agg_cnt = model.agg_paths.select(*ctx, "slot", "agg_path", F.col("cnt").alias("ac"))
-    rare = (grams.join(gram_cnt, [*ctx, "slot", "agg_path", "n", "gram"], "left")
-            .withColumn("gc", F.coalesce(F.col("gc"), F.lit(0)))
-            .where(F.col("gc") < F.col("ctx_cnt"))
-            .withColumn("rank_key", F.col("gc") * F.lit(1 << ORD_BITS) + F.col("ord")))
     winners = rare.groupBy(*SLOT_KEY, *ctx, "n").agg(
         F.min("rank_key").alias("rank_key"),
         F.min_by("agg_path", "rank_key").alias("win_path"))
@@ -194,6 +207,14 @@ def feature_entries(shape: Column, slot: Column, source=lambda col: F.col(col))
     return expr
 
 
+def feature_values(slot_scores: DataFrame) -> DataFrame:
+    """One row per feature that a slot emits: its columns, ``feature`` and ``value``."""
+    keep = [c for c in slot_scores.columns if c not in ("feature", "value")]
+    entries = feature_entries(F.col("shape"), F.col("slot"))
+    return (slot_scores.select(*keep, F.inline(entries))
+            .withColumnRenamed("name", "feature"))
+
+
 def assemble_records(scorable: DataFrame, slot_features: DataFrame) -> DataFrame:
     """One record per scorable invocation; an empty map when no slot emits.
 

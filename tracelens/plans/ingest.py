@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.operators import flatten as fl
+from tracelens.session import written
 from tracelens.sources import messages as msg
 
 DECODED_COLUMNS = [*msg.MESSAGE_ID, "msg_ts", "swid", "call_stack_id", "thread_tag",
@@ -19,8 +20,18 @@ def decode_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct rejected message with the first rule it breaks."""
-    return msg.rejected_messages(msg.decode_messages(msg.read_messages(spark, data_dir)))
+    """Write each distinct rejected message, with the first rule it breaks, to a
+    quarantine table; returns that table."""
+    return written(msg.rejected_messages(msg.decode_messages(msg.read_messages(spark, data_dir))), "quarantine")
+
+
+def recover_rejected_invocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write rejected messages whose missing identity the broker record still holds to a
+    table of recovered invocations, and the others to quarantine; returns the former."""
+    messages = spark.read.parquet(msg.table_path(data_dir, "invocation_messages"))
+    recovered, rejected = msg.recover_rejected(messages)
+    written(rejected, "quarantine")
+    return written(recovered.select(*DECODED_COLUMNS, "repaired"), "recovered")
 
 
 def filter_scorable(spark: SparkSession, data_dir: str) -> DataFrame:

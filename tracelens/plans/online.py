@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelens.operators import online as on
 from tracelens.operators import records as rec
 from tracelens.operators import snapshot as sn
+from tracelens.session import new_work_dir
 from tracelens.sources import messages as msg
 from tracelens.sources.model_store import FlatModelSource
 
@@ -64,10 +65,24 @@ def score_online(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_feature_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log lines of the online records: (model_key, line) in arrival order;
-    ``records.write_logs`` writes them as one text file per model key."""
-    return rec.log_lines(score_online(spark, data_dir)).select(
-        "model_key", *msg.MESSAGE_ID, "msg_ts", "line")
+    """Write the online records as text logs, one folder of numbered files per model
+    key; returns the lines read back: model_key, file and line."""
+    path = new_work_dir(spark, "feature-logs")
+    rec.write_logs(rec.log_lines(score_online(spark, data_dir)), path)
+    return rec.read_logs(spark, path)
+
+
+def online_context_drift(spark: SparkSession, data_dir: str, rare_below: float = 0.5) -> DataFrame:
+    """Per context and UTC day, the share of invocations with a composite slot whose
+    rarest path the online scorer finds in less than ``rare_below`` of calls so far."""
+    run = online_run(spark, data_dir, reuse=True)
+    composite = run.slots.where("online_shape = 'composite'").select(*SLOT_OUT)
+    rare = (run.path_min_frequency().where(F.col("score") < rare_below).join(composite, SLOT_OUT, "left_semi")
+            .select(*msg.MESSAGE_ID).distinct().withColumn("is_rare", F.lit(1)))
+    counts = run.invocations.join(rare, msg.MESSAGE_ID, "left").groupBy(
+        "swid", "call_stack_id", F.to_date("msg_ts").alias("day")).agg(
+        F.count("*").alias("invocations"), F.count("is_rare").alias("rare"))
+    return counts.withColumn("share", F.col("rare") / F.col("invocations"))
 
 
 def compare_scorers(spark: SparkSession, data_dir: str, tolerance: float = 1e-9) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelens.operators import records as rec
 from tracelens.operators import snapshot as sn
 from tracelens.operators.flatten import GRAM_SIZES, slots_of
+from tracelens.session import new_work_dir
 from tracelens.sources import messages as msg
 from tracelens.sources.model_store import FlatModelSource
 
@@ -88,7 +89,10 @@ def assemble_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.broker_messages(score_snapshot(spark, data_dir))
+    """Deliver one outgoing message per feature record to a table; returns that table."""
+    messages, path = rec.broker_messages(score_snapshot(spark, data_dir)), new_work_dir(spark, "published")
+    rec.deliver(messages, path)
+    return spark.read.schema(messages.schema).parquet(path)
 
 
 def with_model_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from tracelens.functions import json_tree
-from tracelens.functions.json_tree import DECODED_DDL, decode_batches
+from tracelens.functions.json_tree import DECODED_DDL, REPAIRED_DDL, decode_batches, repair_batches
+from tracelens.session import written
 
 # Ship the decoder to Python workers by value: executors need no install.
 cloudpickle.register_pickle_by_value(json_tree)
@@ -75,21 +76,28 @@ def scorable(invocations: DataFrame) -> DataFrame:
 def load_invocations(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
     """Valid invocations of ``data_dir``'s messages.
 
-    With ``reuse``, the decoded rows are checkpointed (written once to the
-    session's checkpoint folder) so that a job reading them in several branches
-    decodes each message once and does not recompute it after a lost executor.
+    With ``reuse``, the decoded rows are written once to the shared work folder, so
+    that a job reading them in several branches decodes each message once, reads only
+    the columns each branch needs, and recomputes nothing after a lost executor.
     """
     decoded = valid_invocations(decode_messages(read_messages(spark, data_dir)))
-    if reuse:
-        from tracelens.session import shared_dir
-        shared_dir(spark)
-        decoded = decoded.checkpoint(eager=True)
-    return decoded
+    return written(decoded, "decoded") if reuse else decoded
 
 
-def load_scorable(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
-    return scorable(load_invocations(spark, data_dir, reuse))
+def recover_rejected(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(recovered, still rejected) of the messages on invocation topics that fail.
 
+    Where the call stack id is missing, the record's key stands in; where the
+    application is, the topic's name after its first dot. All rules then apply again.
+    ``repaired`` names what was filled in: call_stack_id, swid or both.
+    """
+    spark = messages.sparkSession
+    raw = on_invocation_topics(messages.select(*MESSAGE_COLUMNS, "msg_key"))
+    unique = raw.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *MESSAGE_ID).distinct()
+    checked = written(unique.mapInArrow(repair_batches, REPAIRED_DDL).where(
+        "reason is not null or repaired is not null").drop("slots"), "repaired")
+    return valid_invocations(checked), rejected_messages(checked)
 
-def envelope(invocations: DataFrame) -> DataFrame:
-    return invocations.select(*MESSAGE_ID, "msg_ts", *ENVELOPE_COLUMNS)
+
+def load_scorable(spark: SparkSession, data_dir: str, reuse: bool = False) -> DataFrame:
+    return scorable(load_invocations(spark, data_dir, reuse))

@@ -53,10 +53,6 @@ LONG_DDL = ("model string, swid string, call_stack_id string, slot string, path
 LONG_COLUMNS = [f.split()[0] for f in LONG_DDL.split(", ")]
 
 
-def _columns(table: str) -> list[str]:
-    return [f.split()[0] for f in TABLE_DDL[table].split(", ")]
-
-
 def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(name).cast(typ).alias(name)
                        for name, typ in (f.split() for f in TABLE_DDL[table].split(", "))])
@@ -191,16 +187,3 @@ def to_long(model: BatchModel) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
-
-
-def from_long(long: DataFrame) -> BatchModel:
-    """Inverse of ``to_long``."""
-    tables = {}
-    for table in MODEL_TABLES:
-        part = long.where(F.col("model") == table)
-        cols = []
-        for name in _columns(table):
-            src = "path" if name == "agg_path" else name
-            cols.append(F.col(src).alias(name))
-        tables[table] = _typed(part.select(*cols), table)
-    return BatchModel(**tables)
