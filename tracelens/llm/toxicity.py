@@ -13,58 +13,63 @@ from tracelens.llm.decontamination import plain_words
 from tracelens.llm.texts import map_batches
 
 
+LONGEST = 10
+
+
+def word_parts(word: str) -> list[str]:
+    """The empty start of a word and its growing beginnings; a blank marks a short word's end."""
+    word = (word + " ")[:LONGEST]
+    return [word[:size] for size in range(len(word) + 1)]
+
+
 class ClassModels:
-    """Log-likelihood ratios of a toxic and an ordinary bigram model.
+    """Log-likelihood ratios of words under a toxic and an ordinary letter model.
 
-    Both models discount their own counts and share one backoff: in how many
-    different contexts a word occurs in either class. Expressions too rare to
-    say anything therefore score alike in both. A ratio counts by how far it is above
+    Each model gives the chance of a word's next letter after its beginning, so
+    that inflected forms share what their stem tells. It discounts its own counts,
+    ``parts`` with toxic and ordinary ones, and backs off to how many different
+    beginnings of either class a pair of letters ends: expressions too rare to say
+    anything score nearly alike in both. A ratio counts by how far it is above
     ``margin``: smaller or negative ones tell languages and topics apart, and would
     drown the few words that make a long text toxic.
     """
 
-    def __init__(self, grams: list[tuple[str, int, int]], totals: dict, discount: float = 0.75,
-                 margin: float = 1.5):
-        words = {g: (t, o) for g, t, o in grams if " " not in g}
-        pairs = {g: (t, o) for g, t, o in grams if " " in g}
-        follow, contexts = Counter(), Counter()
-        for gram in pairs:
-            before, word = gram.split(" ")
-            contexts[word] += 1
-            follow[before, 0] += pairs[gram][0] > 0
-            follow[before, 1] += pairs[gram][1] > 0
-        every = sum(contexts.values()) + len(words) + 1
-        sizes = [max(1, totals["toxic"]), max(1, totals["ordinary"])]
-
-        def single(word: str, side: int) -> float:
-            shared = (contexts[word] + 1) / every
-            return (max(words[word][side] - discount, 0) + discount * len(words) * shared) / sizes[side]
-
-        chance = {w: (single(w, 0), single(w, 1)) for w in words}
-        self.words = {w.encode(): max(0.0, log(t / o) - margin) for w, (t, o) in chance.items()}
-        self.pairs = {}
-        for gram, counts in pairs.items():
-            before, word = gram.split(" ")
-            if before in words and word in words:
-                sides = []
+    def __init__(self, parts: list[tuple[str, int, int]], discount: float = 0.75, margin: float = 2.0):
+        seen = {part: counts for part, *counts in parts}
+        follow, endings, letters = (Counter(), Counter()), Counter(), Counter()
+        for part, counts in seen.items():
+            if part:
+                endings[part[-2:]] += 1
+                letters[part[-2:-1]] += 1
                 for side in (0, 1):
-                    seen = words[before][side]
-                    backoff = chance[word][side]
-                    rest = discount * follow[before, side]
-                    sides.append((max(counts[side] - discount, 0) + (rest + 1) * backoff) / (seen + 1))
-                self.pairs[gram.encode()] = max(0.0, log(sides[0] / sides[1]) - margin)
+                    follow[side][part[:-1]] += counts[side] > 0
+        kinds = len({part[-1:] for part in seen})
+
+        def chance(part: str, side: int) -> float:
+            before = part[:-1]
+            shared = endings[part[-2:]] / (letters[part[-2:-1]] + kinds)
+            rest = discount * follow[side][before] + 1
+            return (max(seen[part][side] - discount, 0) + rest * shared) / (seen[before][side] + 1)
+
+        ratios = {"": 0.0}
+        self.excess = {"": 0.0}
+        for part in sorted(seen, key=len):
+            if part:
+                before = ratios[part[:-1]]
+                ratios[part] = before + log(chance(part, 0) / chance(part, 1))
+                value = max(0.0, ratios[part] - margin)
+                # Where nothing changes, a look-up finds the same value at the shorter part.
+                if value != max(0.0, before - margin):
+                    self.excess[part] = value
 
     def ratio(self, text: str | None) -> float:
         """Mean excess of the log-likelihood ratio per word; 0 for a text without words."""
-        found = plain_words(text)
-        if not found:
-            return 0.0
-        words, pairs = self.words, self.pairs
-        total = words.get(found[0], 0.0)
-        for before, word in zip(found, found[1:]):
-            value = pairs.get(before + b" " + word)
-            total += words.get(word, 0.0) if value is None else value
-        return total / len(found)
+        counts = Counter(plain_words(text))
+        total = 0.0
+        for word, times in counts.items():
+            total += times * next(self.excess[part] for part in reversed(word_parts(word.decode("utf-8", "replace")))
+                                  if part in self.excess)
+        return total / max(1, counts.total())
 
 
 def calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float, float]:
@@ -81,14 +86,13 @@ def calibrate(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return centre, beta[0] / scale, beta[1]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_per_class: int = 3000,
-                   least_documents: int = 10) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_per_class: int = 3000) -> DataFrame:
     """Adds score (0 to 1) and predicted to ``docs``, judging the text alone.
 
     The models learn from labelled documents for which ``learn``, a condition on
     doc_id, holds: about ``max_per_class`` of each class, chosen by hash. A quarter
-    of them only calibrates the score. Grams in under ``least_documents`` documents
-    say nothing of a class and are left to the backoff. Without labels of both classes every score is 0.
+    of them only calibrates the score. A document counts each of its words once.
+    Repeated rows are scored alike. Without labels of both classes every score is 0.
     """
     marked = (labels.where(learn & F.col("toxic").isNotNull()).groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")))
@@ -101,28 +105,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, max_per_cl
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def count(batch: dict) -> dict:
-        grams, documents = Counter(), Counter()
+        parts = Counter()
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            found = [w.decode("utf-8", "replace") for w in plain_words(text)]
-            own = Counter((w, toxic) for w in found)
-            own.update((f"{v} {w}", toxic) for v, w in zip(found, found[1:]))
-            grams.update(own)
-            documents.update(own.keys())
-        return {"gram": [g for g, _ in grams], "toxic": [t for _, t in grams],
-                "n": list(grams.values()), "documents": [documents[g] for g in grams]}
-
-    grams = map_batches(sample.where("not held").select("text", "toxic"), count,
-                        "gram string, toxic int, n long, documents long").groupBy("gram").agg(
+            for word in set(plain_words(text)):
+                parts.update((part, toxic) for part in word_parts(word.decode("utf-8", "replace")))
+        return {"part": [p for p, _ in parts], "toxic": [t for _, t in parts], "n": list(parts.values())}
+
+    table = map_batches(sample.where("not held").select("text", "toxic"), count,
+                        "part string, toxic int, n long").groupBy("part").agg(
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"),
-        F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))).alias("o"),
-        F.sum("documents").alias("documents"))
-    table = grams.where(F.col("documents") >= least_documents).drop("documents").toArrow().to_pydict()
-    table = list(zip(table["gram"], table["t"], table["o"]))
-    words = [row for row in table if " " not in row[0]]
-    totals = {"toxic": sum(r[1] for r in words), "ordinary": sum(r[2] for r in words)}
+        F.sum(F.when(F.col("toxic") == 1, 0).otherwise(F.col("n"))).alias("o")).toArrow().to_pydict()
+    table = list(zip(table["part"], table["t"], table["o"]))
     spark = docs.sparkSession
-    usable = bool(totals["toxic"] and totals["ordinary"])
-    models = spark.sparkContext.broadcast(ClassModels(table, totals) if usable else None)
+    usable = any(part == "" and t and o for part, t, o in table)
+    models = spark.sparkContext.broadcast(ClassModels(table) if usable else None)
     curve = (0.0, 0.0, -1e3)
     if usable:
         held = map_batches(sample.where("held").select("text", "toxic"), lambda batch: {
