@@ -62,10 +62,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_wor
     quota takes whole passes, then consecutive blocks from a seeded start, so a
     document is taken at most three times. Empty texts have size 0 and take 0.
     ``parts`` lists what is taken, repeats included: first_word, from 0, and n_words
-    of each stretch. ``taken`` is their sum.
+    of each stretch. ``taken`` is their sum. Columns of these names in ``docs`` are
+    replaced, other extra columns stay; names that start with ``_`` are reserved.
+    Each repeated row counts as a document of its own.
     The list of sources goes through the driver: one short row per source.
     """
-    sized = docs.withColumn("size", F.coalesce(
+    sized = docs.drop("source_size", "target", "parts", "taken").withColumn("size", F.coalesce(
         F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
     totals = sorted(((r["source"], r["n"]) for r in sized.groupBy("source").agg(
         F.sum("size").alias("n")).collect()), key=lambda r: (r[0] is None, r[0] or ""))
@@ -76,27 +78,27 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_wor
     plan = docs.sparkSession.createDataFrame(
         [(name, n, t, int(b), max(1, -(-n // shard_words)))
          for (name, n), t, b in zip(totals, targets, blocks)],
-        "of_source string, source_size long, target double, blocks long, shards long")
-    same = F.col("source").eqNullSafe(F.col("of_source"))
-    placed = (sized.join(plan, same).drop("of_source")
+        "_of_source string, source_size long, target double, _blocks long, _shards long")
+    same = F.col("source").eqNullSafe(F.col("_of_source"))
+    placed = (sized.join(plan, same).drop("_of_source")
               .withColumn("_order", F.xxhash64("doc_id", F.lit(seed)))
-              .withColumn("_shard", F.pmod("_order", F.col("shards"))))
+              .withColumn("_shard", F.pmod("_order", F.col("_shards"))))
 
     def quotas(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("_shard")
-        part["quota"] = block_words * apportion(
-            part["words"].to_numpy(), int(part["blocks"].iloc[0]),
-            MOST_REPEATS * part["words"].to_numpy() // block_words)
-        return part[["_source", "_shard", "words", "quota"]]
+        part["_quota"] = block_words * apportion(
+            part["_words"].to_numpy(), int(part["_blocks"].iloc[0]),
+            MOST_REPEATS * part["_words"].to_numpy() // block_words)
+        return part[["_source", "_shard", "_words", "_quota"]]
 
     shards = (placed.groupBy(F.col("source").alias("_source"), "_shard")
-              .agg(F.sum("size").alias("words"), F.first("blocks").alias("blocks"))
+              .agg(F.sum("size").alias("_words"), F.first("_blocks").alias("_blocks"))
               .groupBy("_source").applyInPandas(
-                  quotas, "_source string, _shard long, words long, quota long")
+                  quotas, "_source string, _shard long, _words long, _quota long")
               .withColumnRenamed("_shard", "_of_shard"))
     order = Window.partitionBy("source", "_shard").orderBy("_order", "doc_id", "size")
     ends = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    words, quota = F.greatest("words", F.lit(1)), F.col("quota")
+    words, quota = F.greatest("_words", F.lit(1)), F.col("_quota")
     start = F.pmod(F.xxhash64("_shard", "source", F.lit(seed)), words)
     stop = start + F.pmod(quota, words)
 
@@ -114,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), block_wor
                   & (F.col("_shard") == F.col("_of_shard")))
             .withColumn("parts", F.filter(parts, lambda p: p["n_words"] > 0))
             .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["n_words"]))
-            .drop("_source", "_of_shard", "_shard", "_order", "_end", "words", "quota", "blocks", "shards"))
+            .drop("_source", "_of_shard", "_shard", "_order", "_end", "_words", "_quota", "_blocks", "_shards"))
 
 
 def taken_texts(mixed: DataFrame) -> DataFrame:
