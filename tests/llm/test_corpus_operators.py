@@ -92,6 +92,17 @@ def test_mix_is_near_targets_and_repeatable(spark):
     assert all(abs(taken[s] - target[s]) <= 64 for s in target)
 
 
+def test_mix_copes_with_extra_columns_and_repeated_rows(spark):
+    table = spark.createDataFrame([(i // 2, "w " * 40, "ab"[i % 4 // 2]) for i in range(80)],
+                                  "doc_id long, text string, source string")
+    names = ["words", "blocks", "quota", "shards", "of_source", "size", "source_size", "target", "parts", "taken"]
+    clashing = table.withColumns({name: F.lit(name) for name in names})
+    first, second = (mixing.mix_sources(t).select("doc_id", "size", "source_size", "target", "taken").collect()
+                     for t in (table, clashing))
+    assert len(first) == 80 and sorted(first) == sorted(second)
+    assert mixing.mix_sources(clashing).select("words", "quota").distinct().collect() == [("words", "quota")]
+
+
 def test_mixed_texts_hold_the_targets(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(f"{i}.{k}" for k in range(rng.randrange(0, 300))) + "\n", None, "abbbbbbbbbbbcccc"[i % 16], None)
@@ -158,6 +169,15 @@ def test_url_verdicts(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages).collect()} == cases
 
 
+def test_long_urls_give_few_keys(spark):
+    """A made-up url of 3000 host labels and 3000 path steps is judged by its last labels and first steps."""
+    url = "http://" + "a." * 3000 + "net/es/" + "b/" * 3000
+    pages = spark.createDataFrame([(url, "x"), (url, "x")], "url string, rule string")
+    assert [(r.rule, r.verdict) for r in url_filter.judge_urls(pages).collect()] == [("net/es/", "block")] * 2
+    host, path = url_filter.url_parts(F.col("url"))
+    assert pages.select(F.size(url_filter.url_keys(host, path, 3, 2))).first()[0] == 6
+
+
 def test_cascade_is_exact_with_tiny_filters(spark):
     spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key")).createOrReplaceTempView("cascade_keys")
     universe = spark.table("cascade_keys")
@@ -239,14 +259,16 @@ def test_damaged_payloads_are_noticed():
             warc._parsed(head, http + payload)
 
 
-def test_toxicity_on_held_out_rows(spark):
+@pytest.mark.parametrize("endings", [1, 5000])
+def test_toxicity_on_held_out_rows(spark, endings):
+    """Made-up insults are found as whole words and by a stem whose forms hardly recur."""
     rng = random.Random(2)
     rows, labels = [(9999, None)], []
     for i in range(600):
         toxic = i % 4 == 0
         text = [f"w{rng.randrange(60)}" for _ in range(60)]
         for k in range(5 if toxic else 0):
-            text[rng.randrange(60)] = f"insult{rng.randrange(4)}"
+            text[rng.randrange(60)] = f"insult{rng.randrange(4 * endings)}"
         rows.append((i, " ".join(text)))
         labels.append((i, int(toxic)))
     scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"),

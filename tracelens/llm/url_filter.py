@@ -23,9 +23,14 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, upper.lower()), F.substring(rest, F.length(host) + 1, F.length(rest))
 
 
-def url_keys(host: Column, path: Column) -> Column:
-    """Every host suffix joined with every path prefix that ends in ``/``, longest first."""
-    labels, steps = F.split(host, r"\."), F.split(path, "/")
+def url_keys(host: Column, path: Column, most_labels: int, most_steps: int) -> Column:
+    """Host suffixes joined with path prefixes that end in ``/``, longest first.
+
+    Keys have at most ``most_labels`` host labels and ``most_steps`` slashes, so a
+    url of any length gives a bounded number of them.
+    """
+    last = F.substring_index(host, ".", -most_labels)
+    labels, steps = F.split(last, r"\."), F.split(F.substring_index(path, "/", most_steps + 1), "/")
     hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
                         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     paths = F.when(F.size(steps) > 1, F.transform(
@@ -102,7 +107,12 @@ def judge_urls(pages: DataFrame, rules=RULES, blocked=BLOCKED_HOSTS) -> DataFram
     shared_dir(spark)
     host, path = url_parts(F.col("url"))
     parsed = pages.withColumns({"host": host, "path": path})
-    universe = parsed.select(F.explode(url_keys(F.col("host"), F.col("path"))).alias("key"))
+    # A longer key than every listed one can't match.
+    every = [key for key, _ in rules] + list(blocked)
+    keys_of_url = url_keys(F.col("host"), F.col("path"),
+                           max((key.split("/")[0].count(".") + 1 for key in every), default=1),
+                           max((key.count("/") for key in every), default=1))
+    universe = parsed.select(F.explode(keys_of_url).alias("key"))
 
     def cascade(keys: list[str]) -> BloomCascade:
         return BloomCascade(spark.createDataFrame([(k,) for k in keys], "key string"), universe)
@@ -111,7 +121,7 @@ def judge_urls(pages: DataFrame, rules=RULES, blocked=BLOCKED_HOSTS) -> DataFram
     block = cascade([key for key, verdict in rules if verdict == "block"])
     listed = cascade(list(blocked))
     keys = F.col("_keys")
-    return (parsed.withColumn("_keys", url_keys(F.col("host"), F.col("path")))
+    return (parsed.withColumn("_keys", keys_of_url)
             .withColumn("rule", F.get(F.filter(keys, lambda k: allow.holds(k) | block.holds(k)), F.lit(0)))
             .withColumn("verdict", F.when(F.col("rule").isNotNull(), F.when(
                 block.holds(F.col("rule")), "block").otherwise("allow"))
