@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -223,6 +224,27 @@ def test_main_text_of_pages_from_plain_elements(page, expected):
     assert html_text.main_text(page).split("\n") == expected
 
 
+def test_text_lies_between_surge_and_dive():
+    assert html_text.surge_and_dive([5, 9, 0, 200, 180, 4, 0, 250, 90, 3, 8, 2]) == (3, 8)
+    assert html_text.surge_and_dive([70]) == (0, 0)
+    assert html_text.surge_and_dive([0, 0]) == html_text.surge_and_dive([]) == (0, -1)
+
+
+def test_article_tags_weigh_but_do_not_decide():
+    """Two elements call themselves articles; the distribution of text tells the story from the teaser."""
+    teaser = "<article><p>More news.</p><p>Read on.</p></article>"
+    page = f"<p>Welcome.</p><article><h1>Top</h1><p>{LONG}</p><p>End.</p></article>{teaser}<p>Bye.</p>"
+    assert html_text.main_text(page).split("\n") == ["Top", LONG, "End."]
+
+
+@pytest.mark.parametrize("piece", ["<a x ", "<a x='\" ", "<p class=", "<!x ", "<table><td>", "<div class=ad>x"])
+def test_broken_markup_takes_linear_time(piece):
+    """Made-up pages of unclosed markup; quadratic work would take many minutes."""
+    start = time.monotonic()
+    html_text.main_text(f"<p>{LONG}</p>" + piece * 80_000)
+    assert time.monotonic() - start < 30
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 60
     rows = [(1, "http://a", big), (2, "http://b\r\nX: y", big), (3, None, "small"), (4, "u", "small"), (5, "u", None), (6, "u", big + "\r\n\r\n")]

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from tracelens.llm.texts import map_batches
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# Comments, tags and declarations. A quote counts only after "=". What is never closed runs to the end of
+# the page, as in browsers, so every match moves on and a page takes linear time.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*+)"
+                   r"((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
 # Elements whose content is raw text up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 # Elements that by definition hold no article text.
 ASIDE = {"nav", "footer", "aside", "select", "button", "dialog"}
 # Words in class, id or role that speak against an element; "header" does so outside articles only.
-WORDS = (r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsored|cookies?|"
-         r"consent|notice|popup|modal|sidebar|menu|nav|navigation|breadcrumbs?|footer|comments?|related|share|"
-         r"social|newsletter|promo%s)(?![a-z])")
+NAMES = re.compile(r"(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|([^\s\"'>]++))", re.I)
+WORDS = (r"(?<![a-z])(?:ads?|adverts?|advertisement|banner|sponsored|cookies?|consent|notice|popup|modal|sidebar|menu|"
+         r"nav|navigation|breadcrumbs?|footer|comments?|related|share|social|newsletter|promo%s)(?![a-z])")
 ASIDE_WORDS, OUTER_WORDS = re.compile(WORDS % "", re.I), re.compile(WORDS % "|header", re.I)
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time",
@@ -48,6 +51,11 @@ DOUBT, TRUST = 0.1, 10
 FLOW, LISTS = HEADINGS | {"p", "pre", "li", "dt", "dd"}, {"ul", "ol", "dl", "blockquote", "figure"}
 
 
+def has_word(attributes: str, words: re.Pattern) -> bool:
+    """Whether a class, id or role among ``attributes`` holds one of ``words``."""
+    return any(words.search(found[found.lastindex]) for found in NAMES.finditer(attributes))
+
+
 class Element:
     """An open or closed element; ``doubt`` is the innermost doubtful one around it, or itself."""
 
@@ -63,7 +71,7 @@ class Element:
         self.aside = name in ASIDE or parent is not None and parent.aside
         doubtful = name not in HEADINGS and name not in ("html", "body") and (
             name == "form" or name == "header" and not inner
-            or (ASIDE_WORDS if inner else OUTER_WORDS).search(attributes) is not None)
+            or has_word(attributes, ASIDE_WORDS if inner else OUTER_WORDS))
         self.article = name if name in ("article", "main") and inner != "article" and not doubtful else inner
         self.doubt = self if doubtful else parent.doubt if parent else None
         # The open elements that a later start tag may end, by name.
@@ -90,7 +98,7 @@ def read_lines(html: str) -> list[Line]:
     plain = linked = position = link = 0
     passing: list = ["", 0]  # a doubtful inline element and its nesting
     stack = [Element("html", None, "", 0)]
-    scopes = [Counter()]
+    scopes, opened = [Counter()], Counter()
 
     def close() -> None:
         nonlocal plain, linked
@@ -109,6 +117,7 @@ def read_lines(html: str) -> list[Line]:
             if last.name in SCOPES:
                 scopes.pop()
             scopes[-1][last.name] -= 1
+            opened[last.name] -= 1
         if len(stack) < link:
             link = 0
 
@@ -136,7 +145,7 @@ def read_lines(html: str) -> list[Line]:
         elif name in INLINE:
             if passing[1] and name == passing[0]:
                 passing[1] += -1 if ends else 1
-            elif not ends and name not in VOID and not passing[1] and ASIDE_WORDS.search(found[3]):
+            elif not ends and name not in VOID and not passing[1] and has_word(found[3], ASIDE_WORDS):
                 passing[:] = name, 1
         else:
             close()
@@ -144,8 +153,7 @@ def read_lines(html: str) -> list[Line]:
                 continue
             if ends:
                 # Inside a table cell, only tags of the table end what began outside it.
-                around = scopes if name in TABLE else scopes[-1:]
-                if any(scope[name] > 0 for scope in around):
+                if (opened if name in TABLE else scopes[-1])[name] > 0:
                     element = stack[-1]
                     while element.name != name:
                         element = element.parent
@@ -161,6 +169,7 @@ def read_lines(html: str) -> list[Line]:
                 element = Element(name, stack[-1], found[3], len(lines))
                 stack.append(element)
                 scopes[-1][name] += 1
+                opened[name] += 1
                 if name in SCOPES:
                     scopes.append(Counter())
     close()
@@ -205,19 +214,25 @@ def trusted_lines(lines: list[Line]) -> list[Line]:
     return [line for line in lines if line.element.doubt is None or line.element.doubt.cleared]
 
 
-def article_lines(lines: list[Line], name: str) -> list[Line]:
-    """The lines in elements called ``name`` if these hold at least a fifth of the text."""
-    inside = [line for line in lines if line.element.article == name]
-    return inside if 5 * sum(line.plain for line in inside) >= sum(line.plain for line in lines) else []
+def line_weights(lines: list[Line]) -> list[float]:
+    """1 for lines in article elements, or else in main elements, and ``DOUBT`` for the others.
+
+    Elements that hold under a fifth of the page's text are no guide; without any, all lines weigh 1.
+    """
+    for name in ("article", "main"):
+        inside = [line.element.article == name for line in lines]
+        if any(inside) and 5 * sum(line.plain for line, i in zip(lines, inside) if i) >= sum(line.plain for line in lines):
+            return [1.0 if i else DOUBT for i in inside]
+    return [1.0] * len(lines)
 
 
-def surge_of(lines: list[Line], longest: int = 500) -> float:
+def surge_of(lengths: list[float], longest: int = 500) -> float:
     """A third of the length that lines with half of the page's text reach.
 
-    Links lower a line's length, and no line counts as more than ``longest``
-    characters, so that one huge paragraph doesn't set the measure for all.
+    No line counts as more than ``longest`` characters, so that one huge paragraph
+    doesn't set the measure for all.
     """
-    sizes = sorted((min(longest, density(line)) for line in lines), reverse=True)
+    sizes = sorted((min(longest, length) for length in lengths), reverse=True)
     half, total = sum(sizes) / 2, 0.0
     for size in sizes:
         total += size
@@ -231,21 +246,26 @@ def density(line: Line) -> float:
     return line.plain * line.plain / ((line.plain + line.linked) or 1)
 
 
-def densest_run(lines: list[Line]) -> tuple[int, int]:
-    """First and last line of the run whose lines exceed the page's surge by most in total.
+def surge_and_dive(lengths: list[float], window: int = 3) -> tuple[int, int]:
+    """First and last line of the text: where it surges and where it dives.
 
-    What a line lacks counts a third, so that a few short lines don't part a text.
+    Text lengths are summed over windows of ``window`` lines around each line. The
+    text is the stretch whose sums exceed the page's own measure by most in total,
+    from its first to its last long line. What a sum lacks counts a third, so that
+    some short lines don't part a text. A page without text gives (0, -1).
     """
-    surge = surge_of(lines)
+    surge = surge_of(lengths)
+    usual = surge * (window + 1) / 2
     best, total, start, run = 0.0, 0.0, 0, (0, -1)
-    for i, line in enumerate(lines):
+    for i in range(len(lengths)):
         if total <= 0:
             total, start = 0.0, i
-        excess = density(line) - surge
+        excess = sum(lengths[max(0, i - window // 2):i + window // 2 + 1]) - usual
         total += excess if excess > 0 else excess / 3
         if total > best:
             best, run = total, (start, i)
-    return run
+    long = [i for i in range(run[0], run[1] + 1) if lengths[i] > surge]
+    return (long[0], long[-1]) if long else (0, -1)
 
 
 def whole_boxes(lines: list[Line], first: int, last: int) -> tuple[int, int]:
@@ -260,7 +280,8 @@ def whole_boxes(lines: list[Line], first: int, last: int) -> tuple[int, int]:
             small = element.name not in TABLE and (element.name in LISTS or element.last - element.first <= 1)
             # A list after the text continues it; one before it may be a menu.
             follows = element.name in LISTS and element.first > lines[last].place
-            if element.name not in FLOW and not follows and (page or not small):
+            inner = element.article == around.article == "article"
+            if element.name not in FLOW and not follows and not inner and (page or not small):
                 break
             passed.append(element)
             element = around
@@ -279,27 +300,26 @@ def whole_boxes(lines: list[Line], first: int, last: int) -> tuple[int, int]:
 def main_text(html: str | None, window: int = 3) -> str:
     """Main text of a page by the distribution of text over its lines.
 
-    Article elements are taken whole if they hold a fifth of the text. Elsewhere
-    the text is the run of lines that exceeds the page's own surge by most, with
-    the rest of the boxes in which it begins and ends. Lines without text outside
-    links go at both ends, unless text follows or precedes within ``window`` lines.
-    Null and empty pages give an empty text.
+    The text lies between the surge and the dive of the text lengths, summed over
+    ``window`` lines; the rest of the boxes in which it begins and ends belongs to
+    it. Article elements only make their lines weigh more than those around them,
+    which are left out between them too. Lines without text outside links go at
+    both ends, unless text follows or precedes within ``window`` lines. Null and
+    empty pages give an empty text.
     """
-    every = trusted_lines(read_lines(html or ""))
-    lines = article_lines(every, "article")
-    if not lines:
-        lines = article_lines(every, "main") or every
-        first, last = densest_run(lines)
-        if last < 0:
-            return ""
-        first, last = whole_boxes(lines, first, last)
-        lines = lines[first:last + 1]
+    lines = trusted_lines(read_lines(html or ""))
+    weights = line_weights(lines)
+    first, last = surge_and_dive([density(line) * weight for line, weight in zip(lines, weights)], window)
+    if last < 0:
+        return ""
+    first, last = whole_boxes(lines, first, last)
+    lines = [lines[i] for i in range(first, last + 1) if weights[i] == 1]
     texts = [i for i, line in enumerate(lines) if line.plain]
     return "\n".join(line.text for line in lines[max(0, texts[0] - window + 1):texts[-1] + window]) if texts else ""
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """page_id, url and the main text of every page."""
+    """page_id, url and the main text of every page; repeated rows are kept and read alike."""
     return map_batches(pages.select("page_id", "url", "html"), lambda batch: {
         "page_id": batch["page_id"], "url": batch["url"],
         "text": [main_text(html) for html in batch["html"]]}, "page_id long, url string, text string")
