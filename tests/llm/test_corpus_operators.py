@@ -137,6 +137,29 @@ def test_text_counts(docs):
     assert quality.judge_quality(docs).count() == docs.count()
 
 
+def test_quality_limits_come_from_sketches(spark):
+    """Made-up prose, a source whose texts are all full of symbols, and symbol junk alone in its source."""
+    rng = random.Random(8)
+
+    def prose(symbols):
+        return " ".join(("#" if rng.random() < symbols else "") + f"w{rng.randrange(10**6)}" for _ in range(90))
+
+    rows = [(i, prose(0), "en", "news", 0) for i in range(1300)]
+    rows += [(1500 + i, prose(0.4), "en", "code", 0) for i in range(110)]
+    rows += [(2000, prose(0.4), "en", "news", 0), (2001, prose(0.9), "xx", "lonely", 0), (2002, prose(0), None, None, 0),
+             (2003, None, "en", "news", 0), (2004, "few words", "en", "code", 0)]
+    table = spark.createDataFrame(rows + rows[:1], DDL)
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(table).collect()}
+    assert [i for i, k in kept.items() if i < 2000 and not k] == []
+    assert [kept[i] for i in range(2000, 2005)] == [False, False, True, False, False]
+
+    counted = spark.createDataFrame([("a", None, float(i % 50)) for i in range(1000)], "lang string, source string, v double")
+    measured = counted.withColumns({name: F.col("v") for name in quality.MEASURES})
+    limits = quality.sketch_limits(quality.quantile_sketches(measured), 2.0, 0.9).collect()
+    assert sorted((r.level, r.docs) for r in limits) == [(0, 1000), (1, 1000), (3, 1000)]
+    assert all(r._word_length == pytest.approx(44 + 2 * (44 - 24), rel=0.06) for r in limits)
+
+
 def test_benchmark_search(spark, docs):
     texts = made_up_texts()
     items = [(1, " ".join(texts[6].split()[5:40])), (2, "One"), (3, None), (4, "absent words here"), (10, texts[7][:90])]
