@@ -13,6 +13,7 @@ from tracelens.llm.texts import hashed, map_batches, saved, window_hashes, words
 BUCKETS = 1 << 16
 TAILS = ("t0", "t1", "t2", "t3")
 PARTS = 64
+RUN = 3
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -21,6 +22,20 @@ def shingles(text: str | None, length: int) -> np.ndarray:
     return np.unique(window_hashes(found, min(length, len(found)))) if len(found) else found
 
 
+def runs(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of runs of consecutive shingles, enough that similar sets share one.
+
+    ``ordered`` is a whole set in an order that holds for all sets. Shingles that
+    only one of two sets has cut the common ones into runs; if the sets are
+    similar, they are too few to leave only short runs, so that a full one starts
+    early. The last two bits are those of the run's first shingle.
+    """
+    length = min(RUN, 1 + (percent - 1) // (100 - percent)) if percent < 100 else RUN
+    count = length * (100 - percent) * len(ordered) // 100 + 1 if len(ordered) else 0
+    padded = np.concatenate([ordered, np.zeros(length - 1, np.uint64)])[:count + length - 1]
+    return (window_hashes(padded, length) & ~np.uint64(3)) | (padded[:count] & np.uint64(3))
+
+
 def _bucket_counts(docs: DataFrame, length: int) -> np.ndarray:
     """How many documents' shingles fall in each of a fixed number of hash buckets."""
     def count(batch: dict) -> dict:
@@ -68,10 +83,10 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """doc_id, n_shingles and component_id (least doc_id reachable by links) per row.
 
     Documents link when their sets of ``length``-word shingles have a Jaccard
-    similarity of ``percent`` or more. Equal sets are one node. Every set's rarest
-    shingles, enough that similar sets must share one, are joined under length,
+    similarity of ``percent`` or more. Equal sets are one node. Runs of every set's
+    rarest shingles, enough that similar sets must share one, are joined under length,
     positional and suffix filters, and the texts of pairs that pass are compared.
-    Members of a shingle's group are first compared with one member, so that large
+    Members of a run's group are first compared with one member, so that large
     groups of copies join up; then all pairs that lie in different components are,
     so no link between components is missed.
     Texts without words link with nothing; rows of one doc_id count as one document.
@@ -85,12 +100,11 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
             own = shingles(text, length)
             size = len(own)
             order = np.lexsort((own, counts.value[(own % np.uint64(BUCKETS)).astype(np.int64)]))
-            keep = size - -(-percent * size // 100) + 1 if size else 0
             out["doc_id"].append(doc_id)
             out["signature"].append(xxh3_128_digest(own.tobytes()) if size else None)
             out["n"].append(size)
             out["parts"].append(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
-            out["prefix"].append(own[order[:keep]].view(np.int64))
+            out["prefix"].append(runs(own[order], percent).view(np.int64))
         return out
 
     def place(batch: dict) -> dict:
@@ -109,7 +123,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                              "prefix array<bigint>"), "sets")
     nodes = sets.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
     own = sets.join(nodes, "signature").where("doc_id = node").select("node", "n", "parts", "prefix")
-    # Only hashes and numbers are dealt out; positions and sizes come to shingles that several sets hold.
+    # Only hashes and numbers are dealt out; positions and sizes come to runs that several sets hold.
     rows = own.select("node", F.explode("prefix").alias("h")).repartition("h")
     several = rows.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     shared = rows.join(several.select("h"), "h").groupBy("node").agg(F.collect_set("h").alias("shared"))
