@@ -4,6 +4,8 @@ import pytest
 
 from conftest import envelope, messages
 from tracelens.operators import online as on
+from tracelens.operators import profile as pr
+from tracelens.operators import snapshot as sn
 from tracelens.sources import messages as msg
 
 TEXTS = ["abcd", "abce", "b", "abcd", "bcd", "abcd"]
@@ -25,3 +27,15 @@ def test_running_counts_pass_from_part_to_part(invocations, monkeypatch):
         for i, text in enumerate(TEXTS):
             least = min(sum(gram in _grams(t, n) for t in TEXTS[:i + 1]) for gram in _grams(text, n))
             assert got[i, n] == pytest.approx(least / (i + 1))
+
+
+def test_every_part_knows_the_stored_grams(invocations, monkeypatch):
+    monkeypatch.setattr(sn, "PART_TEXTS", 1)
+    model = pr.fit(invocations.where("msg_offset < 3"))
+    got = {r.msg_offset: (r.min_if1, r.min_if3) for r in sn.score_slots(invocations, model).collect()}
+    for i, text in enumerate(TEXTS):
+        expected = []
+        for n in (1, 3):
+            least = min(sum(gram in _grams(t, n) for t in TEXTS[:3]) for gram in _grams(text, n))
+            expected.append(least / 3)
+        assert got[i] == pytest.approx(tuple(expected))
