@@ -39,3 +39,12 @@ def test_every_part_knows_the_stored_grams(invocations, monkeypatch):
             least = min(sum(gram in _grams(t, n) for t in TEXTS[:3]) for gram in _grams(text, n))
             expected.append(least / 3)
         assert got[i] == pytest.approx(tuple(expected))
+
+
+def test_model_grams_are_not_rows_before_they_are_counted(invocations):
+    counts = pr.ngram_counts(pr.facts_from_invocations(invocations))
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan
+    got = {(r.n, r.gram): r.cnt for r in counts.collect()}
+    assert got == {(n, gram): sum(gram in _grams(t, n) for t in TEXTS) for n in (1, 3)
+                   for text in TEXTS for gram in _grams(text, n)}

@@ -19,9 +19,9 @@ def grams(text: str, n: int) -> set[str]:
 
 
 def gram_totals(batches, key_fields, sizes):
-    """``mapInArrow`` body: texts with their keys in, partial counts per (keys, n, gram) out.
+    """``mapInArrow`` body: lists of texts with their keys in, partial counts per (keys, n, gram) out.
 
-    A text counts each of its grams once.
+    A list counts each gram of its texts once.
     """
     schema = pa.schema([*key_fields, ("n", pa.int32()), ("gram", pa.string()), ("cnt", pa.int64())])
 
@@ -36,13 +36,13 @@ def gram_totals(batches, key_fields, sizes):
     counts, held = {}, 0
     for batch in batches:
         keys = zip(*(batch.column(f.name).to_pylist() for f in schema if f.name in batch.schema.names))
-        for key, text in zip(keys, batch.column("text").to_pylist()):
+        for key, texts in zip(keys, batch.column("texts").to_pylist()):
             for n in sizes:
                 own = counts.get((key, n))
                 if own is None:
                     own = counts[key, n] = Counter()
                 held -= len(own)
-                own.update(grams(text, n))
+                own.update(grams(texts[0], n) if len(texts) == 1 else set().union(*(grams(t, n) for t in texts)))
                 held += len(own)
             if held > MOST_COUNTS:
                 yield from rows(counts)
@@ -82,6 +82,18 @@ def running_rarest(batches, key_names, id_fields, sizes):
              *(pa.array(scores[n], pa.float64()) for n in sizes)], schema=schema)
 
 
+def _rarest(text, n, known, limit):
+    """The least count below ``limit`` of the text's grams, and the first gram with it."""
+    least, rarest = limit, None
+    for start in range(len(text)):
+        count = known.get(text[start:start + n], 0)
+        if count < least:
+            least, rarest = count, text[start:start + n]
+            if not count:
+                break
+    return least, rarest
+
+
 def stored_rarest(batches, key_names, id_fields, sizes):
     """``mapInArrow`` body: per text and size, its gram with the least stored count.
 
@@ -103,13 +115,7 @@ def stored_rarest(batches, key_names, id_fields, sizes):
                     stored[n][text] = min(cnt or 0, stored[n].get(text, cnt or 0))
                 continue
             for n, known in stored.items():
-                least, rarest = limit, None
-                for start in range(len(text)):
-                    count = known.get(text[start:start + n], 0)
-                    if count < least:
-                        least, rarest = count, text[start:start + n]
-                        if not count:
-                            break
+                least, rarest = _rarest(text, n, known, limit)
                 if rarest is not None:
                     at.append(i)
                     found.append((n, rarest, least))

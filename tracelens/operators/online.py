@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tracelens.functions import grams as gram_counting
 from tracelens.operators.flatten import CONTEXT, GRAM_SIZES, leaves_of, nodes_of, slots_of
+from tracelens.operators.profile import gram_totals
 from tracelens.operators.running import (DEFAULT_BUCKET_SECONDS, bucket_totals, key_moments,
                                          running_moments, running_sums, time_bucket)
 from tracelens.session import written
@@ -149,11 +150,7 @@ class OnlineRun:
 
     def gram_totals(self, keys: list[str]) -> DataFrame:
         """How many texts hold each gram, per ``keys``, n and gram."""
-        texts = self.texts.select(*keys, "text")
-        fields = list(to_arrow_schema(texts.drop("text").schema))
-        counts = texts.mapInArrow(lambda batches: gram_counting.gram_totals(batches, fields, GRAM_SIZES),
-                                  _ddl(texts.drop("text")) + ", n int, gram string, cnt bigint")
-        return counts.groupBy(*keys, "n", "gram").agg(F.sum("cnt").alias("cnt"))
+        return gram_totals(self.texts.select(*keys, F.array("text").alias("texts")))
 
     # Least running count of each text's grams over its visits, least per slot.
     @cached_property

@@ -11,13 +11,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from tracelens.functions import grams as gram_counting
 from tracelens.operators.flatten import CONTEXT, GRAM_SIZES, gram_array, slots_of
 from tracelens.operators.running import exact_mean
 from tracelens.sources.messages import MESSAGE_ID
 
+# Ship the gram counters to Python workers by value: executors need no install.
+cloudpickle.register_pickle_by_value(gram_counting)
+
 LEAF_KINDS = ("string", "number", "boolean")
 
 
@@ -49,8 +55,8 @@ def slot_facts(slots: DataFrame) -> DataFrame:
 
     leaf_paths: exact leaf paths (already unique within a tree);
     agg_paths: distinct aggregated paths holding a leaf;
-    grams1 / grams3: per aggregated path, the distinct grams of its
-    non-empty string leaves; numbers / lengths: per aggregated path, the
+    strings: per aggregated path, its distinct non-empty strings; grams1 /
+    grams3: the distinct grams of these; numbers / lengths: per aggregated path, the
     distinct number values / string lengths.
 
     Distinct sets are taken over plain string and double arrays (hash based).
@@ -72,6 +78,7 @@ def slot_facts(slots: DataFrame) -> DataFrame:
     texts = F.col("texts")
     return staged.select(
         *keep, "leaf_paths", "agg_paths",
+        _per_agg_path(texts, lambda it: F.array(it["text"])).alias("strings"),
         _per_agg_path(texts, lambda it: gram_array(it["text"], 1)).alias("grams1"),
         _per_agg_path(texts, lambda it: gram_array(it["text"], 3)).alias("grams3"),
         _per_agg_path(F.col("nums"), lambda it: F.array(it["x"])).alias("numbers"),
@@ -131,10 +138,21 @@ def agg_path_counts(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
             .groupBy(*ctx, "slot", "agg_path").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def gram_totals(texts: DataFrame, sizes=GRAM_SIZES) -> DataFrame:
+    """How many rows hold each gram in their ``texts``, per other columns, n and gram."""
+    keys = texts.drop("texts")
+    fields = list(to_arrow_schema(keys.schema))
+    counts = texts.mapInArrow(
+        lambda batches: gram_counting.gram_totals(batches, fields, sizes),
+        ", ".join(f"{name} {kind}" for name, kind in [
+            *keys.dtypes, ("n", "int"), ("gram", "string"), ("cnt", "bigint")]))
+    return counts.groupBy(*keys.columns, "n", "gram").agg(F.sum("cnt").alias("cnt"))
+
+
 def ngram_counts(facts: DataFrame, sizes=GRAM_SIZES, ctx: list[str] = CONTEXT) -> DataFrame:
-    return (gram_rows(facts, ctx, sizes)
-            .groupBy(*ctx, "slot", "agg_path", "n", "gram")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    """Invocations that hold each gram, counted in the tasks that hold their texts."""
+    texts = facts.select(*ctx, "slot", F.inline("strings")).withColumnRenamed("xs", "texts")
+    return gram_totals(texts, sizes)
 
 
 def number_moments(facts: DataFrame, ctx: list[str] = CONTEXT) -> DataFrame:
