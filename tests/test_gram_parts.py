@@ -3,8 +3,10 @@
 import pytest
 
 from conftest import envelope, messages
+from pyspark.sql import functions as F
 from tracelens.operators import online as on
 from tracelens.operators import profile as pr
+from tracelens.operators import replay as rp
 from tracelens.operators import snapshot as sn
 from tracelens.sources import messages as msg
 
@@ -41,6 +43,19 @@ def test_every_part_knows_the_stored_grams(invocations, monkeypatch):
         assert got[i] == pytest.approx(tuple(expected))
 
 
+def test_replay_counts_pass_from_batch_to_batch_and_part_to_part(invocations, monkeypatch):
+    stored = pr.fit(invocations.where("msg_offset < 2"))
+    later = invocations.where("msg_offset >= 2").withColumn(
+        "msg_ts", F.timestamp_seconds(F.col("msg_offset") * 3600))
+    for size in (1 << 17, 1):
+        monkeypatch.setattr(rp, "PART_TEXTS", size)
+        got = {r.msg_offset: r.features for r in rp.replay(later, stored).collect()}
+        for i, text in list(enumerate(TEXTS))[2:]:
+            for n in (1, 3):
+                least = min(sum(gram in _grams(t, n) for t in TEXTS[:i]) for gram in _grams(text, n))
+                assert got[i][f"p0_min_if{n}"] == pytest.approx(least / i)
+
+
 def test_model_grams_are_not_rows_before_they_are_counted(invocations):
     counts = pr.ngram_counts(pr.facts_from_invocations(invocations))
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
