@@ -5,6 +5,7 @@ the per-invocation distinct is taken inside each slot row with
 ``array_distinct`` before anything is exploded: no shuffle is spent on
 deduplication, and every model table is one partial+final aggregation whose
 map-side combine absorbs hot calling contexts.
+Grams are never exploded: tasks count them from each invocation's texts.
 """
 
 from __future__ import annotations
