@@ -29,6 +29,13 @@ def test_recorded_log(spark, bucket_seconds):
         assert got[off] == pytest.approx(exp, rel=1e-12), off
 
 
+def test_statistics_are_written_before_they_are_joined(spark, capsys):
+    inv = msg.valid_invocations(msg.decode_messages(messages(spark, [envelope([p]) for p in ARGUMENTS])))
+    on.score_online(on.OnlineRun(inv)).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Window" not in plan
+
+
 def _run(spark, params_list, **kw):
     inv = msg.valid_invocations(msg.decode_messages(
         messages(spark, [envelope(p, **kw) for p in params_list])))
