@@ -1,9 +1,13 @@
 """The online scorer reproduces a recorded two-invocation feature log."""
 
+from types import SimpleNamespace
+
 import pytest
 
-from conftest import envelope, messages
+from conftest import envelope, messages, write_tables
 from tracelens.operators import online as on
+from tracelens.operators.profile import fit
+from tracelens.plans import online as plans
 from tracelens.sources import messages as msg
 
 ARGUMENTS = [{"items": [{"name": "aa", "qty": 1}, {"name": "bb", "qty": 2}, {"name": "cc", "qty": 3}]},
@@ -36,6 +40,19 @@ def test_statistics_are_written_before_they_are_joined(spark, capsys):
     assert "Join" in plan and "Window" not in plan
 
 
+def test_both_scorers_are_written_before_they_are_compared(spark, tmp_path, monkeypatch, capsys):
+    folder = write_tables(spark, str(tmp_path), {
+        "invocation_messages": messages(spark, [envelope([p]) for p in ARGUMENTS])})
+    model = fit(msg.load_scorable(spark, folder))
+    monkeypatch.setattr(plans, "FlatModelSource", lambda _: SimpleNamespace(
+        load=lambda _: SimpleNamespace(model=model)))
+    compared = plans.compare_scorers(spark, folder)
+    compared.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "MapInArrow" not in plan
+    assert {r.feature for r in compared.collect()} == set(EXPECTED[0])
+
+
 def _run(spark, params_list, **kw):
     inv = msg.valid_invocations(msg.decode_messages(
         messages(spark, [envelope(p, **kw) for p in params_list])))
