@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from tracelens.llm.components import components
 from tracelens.llm.texts import hashed, map_batches, saved, window_hashes, words
 
 BUCKETS = 1 << 16
-TAILS = ("t0", "t1", "t2", "t3")
 PARTS = 64
-RUN = 3
+BITS = ("b0", "b1", "b2", "b3")
+SLICES = 4
+RUN = 2
 
 
 def shingles(text: str | None, length: int) -> np.ndarray:
@@ -28,12 +31,21 @@ def runs(ordered: np.ndarray, percent: int) -> np.ndarray:
     ``ordered`` is a whole set in an order that holds for all sets. Shingles that
     only one of two sets has cut the common ones into runs; if the sets are
     similar, they are too few to leave only short runs, so that a full one starts
-    early. The last two bits are those of the run's first shingle.
+    early.
     """
     length = min(RUN, 1 + (percent - 1) // (100 - percent)) if percent < 100 else RUN
     count = length * (100 - percent) * len(ordered) // 100 + 1 if len(ordered) else 0
     padded = np.concatenate([ordered, np.zeros(length - 1, np.uint64)])[:count + length - 1]
-    return (window_hashes(padded, length) & ~np.uint64(3)) | (padded[:count] & np.uint64(3))
+    return window_hashes(padded, length)
+
+
+def parities(own: np.ndarray) -> np.ndarray:
+    """One bit per remainder of a set's hashes: whether an odd number of them has it.
+
+    Every bit in which two sets differ takes a shingle that only one of them has.
+    """
+    size = 64 * len(BITS)
+    return np.packbits(np.bincount((own % np.uint64(size)).astype(np.int64), minlength=size) & 1).view(np.int64)
 
 
 def _bucket_counts(docs: DataFrame, length: int) -> np.ndarray:
@@ -85,7 +97,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     Documents link when their sets of ``length``-word shingles have a Jaccard
     similarity of ``percent`` or more. Equal sets are one node. Runs of every set's
     rarest shingles, enough that similar sets must share one, are joined under length,
-    positional and suffix filters, and the texts of pairs that pass are compared.
+    positional and parity filters, and the texts of pairs that pass are compared.
     Members of a run's group are first compared with one member, so that large
     groups of copies join up; then all pairs that lie in different components are,
     so no link between components is missed.
@@ -95,7 +107,7 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     counts = docs.sparkSession.sparkContext.broadcast(_bucket_counts(docs, length))
 
     def index(batch: dict) -> dict:
-        out = {name: [] for name in ("doc_id", "signature", "n", "parts", "prefix")}
+        out = {name: [] for name in ("doc_id", "signature", "n", "parts", "prefix", *BITS)}
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             own = shingles(text, length)
             size = len(own)
@@ -105,37 +117,32 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
             out["n"].append(size)
             out["parts"].append(np.bincount((own % np.uint64(PARTS)).astype(np.int64), minlength=PARTS))
             out["prefix"].append(runs(own[order], percent).view(np.int64))
+            for name, value in zip(BITS, parities(own)):
+                out[name].append(value)
         return out
 
-    def place(batch: dict) -> dict:
-        out = {name: [] for name in ("h", "node", "n", "i", *TAILS)}
-        for node, n, parts, prefix, shared in zip(*(batch[c] for c in ("node", "n", "parts", "prefix", "shared"))):
-            own = np.array(prefix, np.int64)
-            at = np.flatnonzero(np.isin(own, np.array(shared, np.int64)))
-            # Tokens behind each position, by remainder: the suffix filter's parts.
-            kinds = (own.view(np.uint64) % np.uint64(4)).astype(np.int64)
-            behind = np.array(parts).reshape(-1, 4).sum(0) - np.cumsum(np.eye(4, dtype=np.int64)[kinds], axis=0)
-            for name, values in zip(out, (own[at], np.full(len(at), node), np.full(len(at), n), at, *behind[at].T)):
-                out[name].append(values)
-        return {name: np.concatenate([np.zeros(0, np.int64), *values]) for name, values in out.items()}
-
     sets = saved(map_batches(docs, index, "doc_id long, signature binary, n long, parts array<int>, "
-                             "prefix array<bigint>"), "sets")
+                             "prefix array<bigint>, " + ", ".join(f"{b} long" for b in BITS)), "sets")
     nodes = sets.where("signature is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
-    own = sets.join(nodes, "signature").where("doc_id = node").select("node", "n", "parts", "prefix")
-    # Only hashes and numbers are dealt out; positions and sizes come to runs that several sets hold.
-    rows = own.select("node", F.explode("prefix").alias("h")).repartition("h")
-    several = rows.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
-    shared = rows.join(several.select("h"), "h").groupBy("node").agg(F.collect_set("h").alias("shared"))
-    rows = saved(map_batches(own.join(shared, "node"), place, "h long, node long, n int, i int, "
-                             + ", ".join(f"{t} int" for t in TAILS)), "prefixes")
+    own = saved(sets.drop("parts").join(nodes, "signature").where("doc_id = node")
+                .select("node", "n", *BITS, "prefix"), "nodes")
+    # Runs are dealt out a slice at a time, which bounds the disk that it takes;
+    # sizes and parities come only to runs that several sets hold.
+    shared = []
+    for part in range(SLICES):
+        rows = (own.select("node", F.posexplode("prefix").alias("i", "h"))
+                .where(F.pmod("h", F.lit(SLICES)) == part).repartition("h"))
+        several = rows.groupBy("h").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
+        shared.append(saved(rows.join(several.select("h"), "h"), "shared"))
+    rows = saved(reduce(DataFrame.union, shared).join(own.drop("prefix"), "node"), "prefixes")
 
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    least = F.least(x("i"), y("i")) + 1
-    need = percent * (x("n") + y("n"))
+    total = x("n") + y("n")
+    most = F.least(x("i"), y("i")) + F.least(x("n") - x("i"), y("n") - y("i"))
+    unlike = sum(F.bit_count(x(b).bitwiseXOR(y(b))) for b in BITS)
     near = ((100 * F.least(x("n"), y("n")) >= percent * F.greatest(x("n"), y("n")))
-            & ((100 + percent) * (least + F.least(x("n") - x("i"), y("n") - y("i")) - 1) >= need)
-            & ((100 + percent) * (least + sum(F.least(x(t), y(t)) for t in TAILS)) >= need))
+            & ((100 + percent) * most >= percent * total)
+            & ((100 + percent) * unlike <= (100 - percent) * total))
     pair = [F.least(x("node"), y("node")).alias("a"), F.greatest(x("node"), y("node")).alias("b")]
 
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
